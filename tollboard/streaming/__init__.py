@@ -1 +1,5 @@
 """Structured Streaming jobs that keep the report tables current as data arrives."""
+
+from tollboard.streaming.refresh import history_stream_refresh, running_summary, stream_refresh
+
+__all__ = ["history_stream_refresh", "running_summary", "stream_refresh"]
