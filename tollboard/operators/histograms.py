@@ -75,15 +75,19 @@ def histogram(
     edges_from: str | None = None,
     edges: DataFrame | None = None,
     split: Sequence[str] = (),
+    placed: bool = False,
 ) -> DataFrame:
     """``by..., split..., bin_start, bin_end, n``: exact bin counts, empty bins included.
 
     ``edges_from`` takes the largest edge from another column of the same rows; ``edges`` takes
     it from another table with the same ``by`` columns (its ``edges_from`` or ``value`` column).
     Each ``by`` group has its own edges; ``split`` groups (each non-null value observed) share
-    the edges of their ``by`` group and get one histogram each.
+    the edges of their ``by`` group and get one histogram each. ``placed`` says the input is
+    already placed by ``by`` (see :func:`tollboard.operators.weights.settle`).
     """
-    table = settle(_value_table(df, value, by, split, weight, edges_from, edges), by)
+    table = _value_table(df, value, by, split, weight, edges_from, edges)
+    if not placed:
+        table = settle(table, by)
     part = f"PARTITION BY {', '.join(_q(by))}" if by else ""
     values = table.selectExpr(
         "*", f"CAST(ceil(MAX(_emax) OVER ({part}) / {width}) * {width} AS BIGINT) AS _last"

@@ -11,15 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollboard.functions.percent import percent_sql
 from tollboard.operators.cleaning import clean_records
+from tollboard.operators.histograms import histogram
+from tollboard.operators.ordering import list_position
 from tollboard.operators.periods import resolve_years
 from tollboard.operators.weights import settle
+from tollboard.plans.summary import summary_counts
+from tollboard.schema import BIN_WIDTH, WEEKDAYS
 from tollboard.session import materialize
-from tollboard.plans import reports as R
-from tollboard.plans.summary import field_view, summary_counts
 
 BUNDLE_COLUMNS = ["report", "year", "label", "ordinal", "n", "pct"]
 
@@ -49,75 +52,147 @@ COMPARE_REPORTS = [
 REPORT_NAMES = POOLED_REPORTS + COMPARE_REPORTS
 
 
-def _long(df: DataFrame, report: str, label: str, by: Sequence[str], pooled: bool) -> DataFrame:
-    year = "CAST(NULL AS INT)" if pooled else "CAST(year AS INT)"
-    pct = "CAST(pct AS DOUBLE)" if "pct" in df.columns else "CAST(NULL AS DOUBLE)"
-    return df.selectExpr(
+# How each report orders its rows, as four generic sort keys (s1, s2, s3, s4), and whether it
+# carries a share. Keys are SQL over the summary columns; null keys are unused.
+_WEEKDAY_RANK = f"coalesce({list_position('label', WEEKDAYS)}, {len(WEEKDAYS) + 1})"
+_POOLED = {
+    # field: (s1, s2, s3, s4, share)
+    "year": ("num", None, None, None, False),
+    "state": ("n", "label", None, None, False),
+    "hour": ("num", None, None, None, False),
+    "gender": (None, "label", None, None, True),
+    "road_user": (None, "label", None, None, True),
+    "crash_type": (None, "label", None, None, True),
+    "dayweek": (_WEEKDAY_RANK, "label", None, None, True),
+}
+_COMPARED = {
+    "state": ("n", "label", "year", None, False),
+    "hour": ("n", None, "num", "year", False),
+    "gender": ("year", "label", None, None, True),
+    "road_user": ("year", "label", None, None, True),
+    "crash_type": ("year", "label", None, None, True),
+    "dayweek": ("year", "label", None, None, True),
+    "speed_limit": ("year", None, "num", None, False),
+    "year": ("year", None, None, None, False),
+}
+# Histogram reports: (source field, values pooled or per comparison year, edges field).
+_HISTOGRAMS = {
+    "fatalities_by_age": ("age", "pooled", "age"),
+    "fatalities_by_speed_limit": ("age", "pooled", "speed_limit"),
+    "fatalities_by_speed_limit_corrected": ("speed_limit", "pooled", "speed_limit"),
+    "fatalities_by_age_compare": ("age", "compared", "age"),
+}
+_LONG = ["report", "year", "label", "n", "s1", "s2", "s3", "s4", "share"]
+
+
+def _case(by_field: dict, pos: int, cast: str) -> str:
+    whens = " ".join(f"WHEN '{f}' THEN {spec[pos]}" for f, spec in by_field.items() if spec[pos] is not None)
+    return f"CAST(CASE field {whens} END AS {cast})" if whens else f"CAST(NULL AS {cast})"
+
+
+def _keyed(rows: DataFrame, by_field: dict, suffix: str, year: str, by: Sequence[str]) -> DataFrame:
+    fields = ", ".join(f"'{f}'" for f in by_field)
+    shares = ", ".join(f"'{f}'" for f, spec in by_field.items() if spec[4]) or "''"
+    return rows.where(f"field IN ({fields})").selectExpr(
         *[f"`{b}`" for b in by],
-        f"'{report}' AS report",
-        f"{year} AS year",
-        f"CAST(`{label}` AS STRING) AS label",
-        "CAST(ordinal AS INT) AS ordinal",
-        "CAST(n AS BIGINT) AS n",
-        f"{pct} AS pct",
+        f"concat('fatalities_by_', field, '{suffix}') AS report",
+        f"CAST({year} AS INT) AS year",
+        "label",
+        "n",
+        _case(by_field, 0, "BIGINT") + " AS s1",
+        _case(by_field, 1, "STRING") + " AS s2",
+        _case(by_field, 2, "BIGINT") + " AS s3",
+        _case(by_field, 3, "BIGINT") + " AS s4",
+        f"field IN ({shares}) AS share",
     )
 
 
+def _histogram_rows(pooled: DataFrame, compared: DataFrame, by: Sequence[str]) -> DataFrame:
+    q = [f"`{b}`" for b in by]
+    parts = []
+    for report, (field, scope, edges) in _HISTOGRAMS.items():
+        src = pooled if scope == "pooled" else compared
+        hyear = "0" if scope == "pooled" else "year"
+        parts.append(
+            src.where(f"field = '{field}'").selectExpr(
+                *q, f"'{report}' AS report", f"CAST({hyear} AS INT) AS hyear", "num AS value", "n",
+                "num AS emax" if edges == field else "CAST(NULL AS BIGINT) AS emax",
+            )
+        )
+        if edges != field:
+            parts.append(
+                src.where(f"field = '{edges}'").selectExpr(
+                    *q, f"'{report}' AS report", f"CAST({hyear} AS INT) AS hyear",
+                    "CAST(NULL AS BIGINT) AS value", "CAST(0 AS BIGINT) AS n", "num AS emax",
+                )
+            )
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
+    hist = histogram(
+        values, "value", BIN_WIDTH, by=[*by, "report", "hyear"], weight="n", edges_from="emax", placed=True
+    )
+    return hist.selectExpr(
+        *q,
+        "report",
+        "CAST(nullif(hyear, 0) AS INT) AS year",
+        "CAST(bin_start AS STRING) AS label",
+        "n",
+        "CASE WHEN hyear = 0 THEN bin_start ELSE hyear END AS s1",
+        "CAST(NULL AS STRING) AS s2",
+        "CASE WHEN hyear = 0 THEN CAST(NULL AS BIGINT) ELSE bin_start END AS s3",
+        "CAST(NULL AS BIGINT) AS s4",
+        "false AS share",
+    )
+
+
+def _year_sql(v: int | str) -> str:
+    return f"CAST({int(v)} AS INT)" if isinstance(v, int) else f"`{v}`"
+
+
 def bundle_from_summary(
     summary: DataFrame,
-    start: int | Column,
-    end: int | Column,
+    start: int | str,
+    end: int | str,
     by: Sequence[str] = (),
     carry: Sequence[str] = (),
     reports: Sequence[str] = REPORT_NAMES,
 ) -> DataFrame:
-    """Derive the reports from a summary (see :mod:`tollboard.plans.summary`).
+    """Derive the reports from a summary ``by..., field, year, label, num, n``.
 
-    Comparison years are integers, or columns listed in ``carry`` that the summary holds per
-    ``by`` group (one pair of years per delivered file or per request).
-    """
+    Comparison years are integers, or names of columns the summary holds per ``by`` group
+    (listed in ``carry`` unless they are ``by`` columns): one pair per delivered file or request.
 
-    placed = materialize(settle(summary, by))
+    The reports are computed together as one long table: one pooled aggregate, one filter to
+    the comparison years, one shared histogram step keyed by report and year, then one share
+    window and one ordinal window, each partitioned by report. The summary is stored once
+    and placed (one partition, or hashed by ``by``), so none of these steps shuffles again.
+    """
+    q = [f"`{b}`" for b in by]
+    base = summary.selectExpr(
+        *q, "field", "year", "label", "num", "n",
+        f"{_year_sql(start)} AS _start", f"{_year_sql(end)} AS _end",
+    )
+    placed = materialize(settle(base, by))
     if not by:
         # one stored partition; a narrow coalesce tells the planner so, and no later step shuffles
         placed = placed.coalesce(1)
-
-    def view(field: str, numeric: bool) -> DataFrame:
-        return field_view(placed, field, numeric, by, carry)
-
-    w = "n"
-    built = {
-        "fatalities_by_year": lambda: _long(R.fatalities_by_year(view("year", True), w, by), "fatalities_by_year", "year", by, True),
-        "fatalities_by_state": lambda: _long(R.fatalities_by_state(view("state", False), w, by), "fatalities_by_state", "state", by, True),
-        "fatalities_by_hour": lambda: _long(R.fatalities_by_hour(view("hour", True), w, by), "fatalities_by_hour", "hour", by, True),
-        "fatalities_by_gender": lambda: _long(R.fatalities_by_gender(view("gender", False), w, by), "fatalities_by_gender", "gender", by, True),
-        "fatalities_by_road_user": lambda: _long(R.fatalities_by_road_user(view("road_user", False), w, by), "fatalities_by_road_user", "road_user", by, True),
-        "fatalities_by_crash_type": lambda: _long(R.fatalities_by_crash_type(view("crash_type", False), w, by), "fatalities_by_crash_type", "crash_type", by, True),
-        "fatalities_by_dayweek": lambda: _long(R.fatalities_by_dayweek(view("dayweek", False), w, by), "fatalities_by_dayweek", "dayweek", by, True),
-        "fatalities_by_age": lambda: _long(R.fatalities_by_age(view("age", True), w, by), "fatalities_by_age", "bin_start", by, True),
-        "fatalities_by_speed_limit": lambda: _long(
-            R.fatalities_by_speed_limit(view("age", True), w, by, edges=view("speed_limit", True)),
-            "fatalities_by_speed_limit", "bin_start", by, True,
-        ),
-        "fatalities_by_speed_limit_corrected": lambda: _long(
-            R.fatalities_by_speed_limit_corrected(view("speed_limit", True), w, by),
-            "fatalities_by_speed_limit_corrected", "bin_start", by, True,
-        ),
-        "fatalities_by_state_compare": lambda: _long(R.fatalities_by_state_compare(view("state", False), start, end, w, by), "fatalities_by_state_compare", "state", by, False),
-        "fatalities_by_hour_compare": lambda: _long(R.fatalities_by_hour_compare(view("hour", True), start, end, w, by), "fatalities_by_hour_compare", "hour", by, False),
-        "fatalities_by_gender_compare": lambda: _long(R.fatalities_by_gender_compare(view("gender", False), start, end, w, by), "fatalities_by_gender_compare", "gender", by, False),
-        "fatalities_by_road_user_compare": lambda: _long(R.fatalities_by_road_user_compare(view("road_user", False), start, end, w, by), "fatalities_by_road_user_compare", "road_user", by, False),
-        "fatalities_by_crash_type_compare": lambda: _long(R.fatalities_by_crash_type_compare(view("crash_type", False), start, end, w, by), "fatalities_by_crash_type_compare", "crash_type", by, False),
-        "fatalities_by_dayweek_compare": lambda: _long(R.fatalities_by_dayweek_compare(view("dayweek", False), start, end, w, by), "fatalities_by_dayweek_compare", "dayweek", by, False),
-        "fatalities_by_age_compare": lambda: _long(R.fatalities_by_age_compare(view("age", True), start, end, w, by), "fatalities_by_age_compare", "bin_start", by, False),
-        "fatalities_by_speed_limit_compare": lambda: _long(R.fatalities_by_speed_limit_compare(view("speed_limit", True), start, end, w, by), "fatalities_by_speed_limit_compare", "speed_limit", by, False),
-        "fatalities_by_year_compare": lambda: _long(R.fatalities_by_year_compare(view("year", True), start, end, w, by), "fatalities_by_year_compare", "year", by, False),
-    }
-    parts = [built[name]() for name in reports]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pooled = placed.groupBy(*by, "field", "label", "num").agg(F.expr("CAST(SUM(n) AS BIGINT) AS n"))
+    compared = placed.where("year IN (_start, _end)")
+    rows = (
+        _keyed(pooled, _POOLED, "", "NULL", by)
+        .unionByName(_keyed(compared, _COMPARED, "_compare", "year", by))
+        .unionByName(_histogram_rows(pooled, compared, by))
+    )
+    if set(reports) != set(REPORT_NAMES):
+        rows = rows.where(F.col("report").isin(*reports))
+    part = ", ".join([*q, "report"])
+    out = rows.selectExpr(
+        *q, *_LONG,
+        f"CASE WHEN share THEN {percent_sql('n', f'SUM(n) OVER (PARTITION BY {part}, year)')} END AS pct",
+        f"CAST(row_number() OVER (PARTITION BY {part} ORDER BY s1, s2, s3, s4) AS INT) AS ordinal",
+    )
+    return out.selectExpr(*q, "report", "year", "label", "ordinal", "n", "pct")
 
 
 def report_bundle(raw: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
