@@ -31,6 +31,11 @@ def resolve_years(
     """
     row = year_bounds(raw, period).first()
     lo, hi = (row["min_year"], row["max_year"]) if row is not None else (None, None)
+    return check_years(lo, hi, start, end)
+
+
+def check_years(lo: int | None, hi: int | None, start: int | None = None, end: int | None = None) -> tuple[int, int]:
+    """:func:`resolve_years` given the raw bounds ``lo`` and ``hi`` (None when there is no year)."""
     if lo is None or hi is None:
         raise ValueError("no year in the records: comparison years cannot be resolved")
     s = lo if _unset(start) else int(start)

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollboard.functions.percent import percent_sql
-from tollboard.operators.cleaning import clean_records
 from tollboard.operators.histograms import histogram
 from tollboard.operators.ordering import list_position
-from tollboard.operators.periods import resolve_years
+from tollboard.operators.periods import check_years
 from tollboard.operators.weights import settle
-from tollboard.plans.summary import summary_counts
+from tollboard.plans.summary import clean_part, raw_year_bounds, summary_with_raw_years
 from tollboard.schema import BIN_WIDTH, WEEKDAYS
 from tollboard.session import materialize
 
@@ -157,6 +156,7 @@ def bundle_from_summary(
     by: Sequence[str] = (),
     carry: Sequence[str] = (),
     reports: Sequence[str] = REPORT_NAMES,
+    stored: bool = False,
 ) -> DataFrame:
     """Derive the reports from a summary ``by..., field, year, label, num, n``.
 
@@ -166,14 +166,15 @@ def bundle_from_summary(
     The reports are computed together as one long table: one pooled aggregate, one filter to
     the comparison years, one shared histogram step keyed by report and year, then one share
     window and one ordinal window, each partitioned by report. The summary is stored once
-    and placed (one partition, or hashed by ``by``), so none of these steps shuffles again.
+    and placed (one partition, or hashed by ``by``), so none of these steps shuffles again;
+    ``stored`` says the caller has already done so (see :func:`stored_summary`).
     """
     q = [f"`{b}`" for b in by]
     base = summary.selectExpr(
         *q, "field", "year", "label", "num", "n",
         f"{_year_sql(start)} AS _start", f"{_year_sql(end)} AS _end",
     )
-    placed = materialize(settle(base, by))
+    placed = base if stored else materialize(settle(base, by))
     if not by:
         # one stored partition; a narrow coalesce tells the planner so, and no later step shuffles
         placed = placed.coalesce(1)
@@ -195,7 +196,18 @@ def bundle_from_summary(
     return out.selectExpr(*q, "report", "year", "label", "ordinal", "n", "pct")
 
 
+def stored_summary(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The summary with raw-year counts, computed in one scan, placed and stored."""
+    return materialize(settle(summary_with_raw_years(raw, by), by))
+
+
 def report_bundle(raw: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
-    """Resolve the comparison years on the raw rows, clean once and compute every report."""
-    s, e = resolve_years(raw, start, end)
-    return bundle_from_summary(summary_counts(clean_records(raw)), s, e)
+    """Resolve the comparison years on the raw rows, clean once and compute every report.
+
+    One scan of the records feeds both the raw year range and the clean summary; the years
+    are checked on the driver (two integers), and the reports come from the stored summary.
+    """
+    summary = stored_summary(raw)
+    bounds = raw_year_bounds(summary).first()
+    s, e = check_years(bounds["min_year"], bounds["max_year"], start, end)
+    return bundle_from_summary(clean_part(summary), s, e, stored=True)

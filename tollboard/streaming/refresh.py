@@ -16,47 +16,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollboard.operators.cleaning import clean_records
 from tollboard.plans.bundle import bundle_from_summary
-from tollboard.plans.summary import stacked_fields
+from tollboard.plans.summary import STATE_KEYS, clean_part, raw_year_bounds, summary_with_raw_years
 from tollboard.schema import DEATH_RECORD_COLUMNS, DEATH_RECORD_SCHEMA, DELIVERY_SCHEMA
 from tollboard.sinks.reports import report_sink
 from tollboard.sources.deliveries import file_layout, parsed_records
 
-# Field name of the per-year counts of raw (uncleaned) rows kept in the running state.
-RAW_YEARS = "__raw_year__"
-STATE_KEYS = ["field", "year", "label", "num"]
-
-
-def summary_rows(records: DataFrame) -> DataFrame:
-    """One row per record and report field, plus one raw-year row per record (count 1 each).
-
-    Works on batch and streaming tables alike; aggregate it with :func:`running_summary`.
-    """
-    raw_years = records.where(F.col("year").isNotNull()).select(
-        F.lit(RAW_YEARS).alias("field"),
-        F.col("year"),
-        F.lit(None).cast("string").alias("label"),
-        F.lit(None).cast("bigint").alias("num"),
-    )
-    clean = stacked_fields(clean_records(records)).select(*STATE_KEYS)
-    return raw_years.unionByName(clean)
-
-
 def running_summary(records: DataFrame) -> DataFrame:
     """``field, year, label, num, n``: the summary with raw-year counts, as one aggregate."""
-    return summary_rows(records).groupBy(*STATE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    return summary_with_raw_years(records)
 
 
 def publish(summary: DataFrame, out_dir: str) -> None:
     """Resolve the default years from the raw-year counts and replace the stored reports."""
-    bounds = summary.where(F.col("field") == RAW_YEARS).agg(
-        F.min("year").alias("lo"), F.max("year").alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
+    bounds = raw_year_bounds(summary).first()
+    if bounds is None or bounds["min_year"] is None:
         return
-    clean = summary.where(F.col("field") != RAW_YEARS)
-    report_sink(bundle_from_summary(clean, int(bounds["lo"]), int(bounds["hi"])), f"{out_dir}/reports")
+    lo, hi = int(bounds["min_year"]), int(bounds["max_year"])
+    report_sink(bundle_from_summary(clean_part(summary), lo, hi), f"{out_dir}/reports")
 
 
 def _merge(parts: list[DataFrame]) -> DataFrame:
