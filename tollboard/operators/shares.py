@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tollboard.functions.percent import percent_label, percent_sql
 from tollboard.operators.counts import compare_counts, count_by
