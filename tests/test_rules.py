@@ -150,3 +150,11 @@ def test_cleaning_is_idempotent_on_its_own_columns(spark):
     clean = clean_records(G.golden_raw(spark))
     again = clean_records(clean.drop("hour", "minutes", "involvement"))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, clean.collect()))
+
+
+def test_bins_of_a_large_maximum_span_chunks_exactly(spark):
+    df = spark.createDataFrame([(50_000,), (0,), (20_480,)], "v int")
+    rows = sorted((r.bin_start, r.n) for r in histogram(df, "v").collect())
+    assert [b for b, _ in rows] == list(range(0, 50_005, 5))
+    assert {b: n for b, n in rows if n} == {0: 1, 20_480: 1, 50_000: 1}
+    assert histogram_bins(df, "v").count() == 10_001

@@ -25,6 +25,23 @@ def _q(names: Sequence[str]) -> list[str]:
     return [f"`{c}`" for c in names]
 
 
+# Bins are generated in chunks of this many, so no single array grows with an outlying maximum.
+BINS_PER_CHUNK = 4096
+
+
+def _bin_starts(df: DataFrame, keep: Sequence[str], width: int) -> DataFrame:
+    """``keep..., bin_start`` for ``bin_start`` in ``0, width, ..., _last`` (rows with ``_last >= 0``)."""
+    span = width * BINS_PER_CHUNK
+    chunks = df.where("_last >= 0").selectExpr(
+        *_q(keep), "_last", f"explode(sequence(CAST(0 AS BIGINT), _last div {span})) AS _chunk"
+    )
+    return chunks.selectExpr(
+        *_q(keep),
+        f"explode(sequence(_chunk * {span}, least(_last, _chunk * {span} + {span - width}), "
+        f"CAST({width} AS BIGINT))) AS bin_start",
+    )
+
+
 def _value_table(
     df: DataFrame,
     value: str,
@@ -61,9 +78,7 @@ def histogram_bins(df: DataFrame, value: str, width: int = BIN_WIDTH, by: Sequen
     """``by..., bin_start, bin_end``: the bin edges for the non-null values of ``value``."""
     tops = df.groupBy(*by).agg(_expr(f"CAST(MAX(`{value}`) AS BIGINT) AS _emax"))
     lasts = tops.selectExpr(*_q(by), f"CAST(ceil(_emax / {width}) * {width} AS BIGINT) AS _last")
-    return lasts.where("_last >= 0").selectExpr(
-        *_q(by), f"explode(sequence(CAST(0 AS BIGINT), _last, CAST({width} AS BIGINT))) AS bin_start"
-    ).selectExpr("*", f"bin_start + {width} AS bin_end")
+    return _bin_starts(lasts, by, width).selectExpr("*", f"bin_start + {width} AS bin_end")
 
 
 def histogram(
@@ -102,10 +117,8 @@ def histogram(
     groups = values
     for c in split:
         groups = groups.where(f"`{c}` IS NOT NULL")
-    lasts = groups.groupBy(*by, *split).agg(_expr("MAX(_last) AS _last")).where("_last >= 0")
-    bins = lasts.selectExpr(
-        *_q([*by, *split]), f"explode(sequence(CAST(0 AS BIGINT), _last, CAST({width} AS BIGINT))) AS bin_start"
-    )
+    lasts = groups.groupBy(*by, *split).agg(_expr("MAX(_last) AS _last"))
+    bins = _bin_starts(lasts, [*by, *split], width)
     out = bins.join(counted, on=[*by, *split, "bin_start"], how="left")
     return out.selectExpr(
         *_q([*by, *split]), "bin_start", f"bin_start + {width} AS bin_end", "coalesce(n, CAST(0 AS BIGINT)) AS n"
