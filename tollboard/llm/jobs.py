@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollboard.llm import fingerprints, quality_rules, repeated_passages
+from tollboard.llm import fingerprints, packing, page_text, personal_data, perspectives, quality_rules, repeated_passages, vector_links
 from tollboard.sources.tables import table_path
 
 
@@ -25,3 +25,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes, removed bytes and a hash of the rest for every document, repeated passages removed."""
     return repeated_passages.digest_repeats(read(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 4096 tokens."""
+    return packing.pack_documents(read(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, at a cosine of 0.9 or more."""
+    return vector_links.group_vectors(read(spark, data_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers of every document."""
+    return personal_data.report(read(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_text.extract(read(spark, data_dir, "pages"))
+
+
+def speaker_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered from the perspective of each of its speakers."""
+    return perspectives.rotate(read(spark, data_dir, "conversations"))
