@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollboard.llm import fingerprints, packing, page_text, personal_data, perspectives, quality_rules, repeated_passages, vector_links
+from tollboard.llm import (
+    fingerprints,
+    fuzzy_passages,
+    packing,
+    page_text,
+    personal_data,
+    perspectives,
+    piece_transducer,
+    quality_rules,
+    repeated_passages,
+    vector_links,
+)
 from tollboard.sources.tables import table_path
 
 
@@ -50,3 +61,13 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered from the perspective of each of its speakers."""
     return perspectives.rotate(read(spark, data_dir, "conversations"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with small changes."""
+    return fuzzy_passages.find_passages(read(spark, data_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return piece_transducer.encode_documents(read(spark, data_dir, "documents"))
