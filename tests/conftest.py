@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -20,20 +21,20 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .appName("tollboard-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    if not SparkContext._active_spark_context:
+        conf = SparkConf()
+        if not conf.get("spark.checkpoint.dir", None):
+            builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tollboard-tests-"))
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        folder = tempfile.mkdtemp(prefix="tollboard-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

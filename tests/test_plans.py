@@ -36,6 +36,23 @@ def test_bundle_reads_the_records_once_and_never_again(spark, data_root):
     assert "PythonUDF" not in plan
 
 
+def test_each_source_is_read_once(spark, data_root):
+    from tollboard.plans.refresh import appended_history
+    from tollboard.plans.summary import summary_with_raw_years
+    from tollboard.sources import deliveries as D
+    from tollboard.sources import read_death_files
+
+    files = read_death_files(spark, f"{data_root}/sf0.001")
+    history = read_death_records(spark, f"{data_root}/sf0.001")
+    for df, scans in (
+        (summary_with_raw_years(history), 1),
+        (summary_with_raw_years(appended_history(history, files)), 2),
+        (D.rejected_rows(files), 1),
+        (D.delivery_audit(files), 1),
+    ):
+        assert _plan(df).count("Scan parquet") == scans
+
+
 def test_no_python_workers_anywhere(spark, data_root):
     from tollboard.jobs import deliveries
 
@@ -45,3 +62,17 @@ def test_no_python_workers_anywhere(spark, data_root):
     ):
         plan = _plan(df)
         assert "Python" not in plan
+
+
+def test_reports_from_the_clean_store_equal_those_from_the_records(spark, data_root, scratch):
+    from tests.frames import assert_same_rows
+    from tollboard.jobs import storage
+    from tollboard.plans.bundle import report_bundle
+    from tollboard.sinks import read_clean_store
+
+    folder = f"{data_root}/sf0.001"
+    for n, years in enumerate([(None, None), (2015, 2022), (2020, 2020)]):
+        stored = storage.clean_store_reports(spark, folder, f"{scratch}/{n}", *years)
+        assert_same_rows(stored.toPandas(), report_bundle(read_death_records(spark, folder), *years).toPandas())
+    plan = _plan(read_clean_store(spark, f"{scratch}/0", [2015, 2022]).groupBy("state").count())
+    assert "PartitionFilters: [year" in plan and "ReadSchema: struct<state:string>" in plan

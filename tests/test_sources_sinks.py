@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -46,6 +49,25 @@ def test_quoting_line_breaks_bom_crlf_and_blank_lines(spark):
     assert rows[1].record_id == 71 and rows[1].age == 82 and rows[1].road_type == "Arterial Road"
 
 
+def test_text_splits_as_pythons_csv_module_splits_it(spark):
+    draw = random.Random(5)
+    # made-up text, mostly malformed: quotes inside fields, sections that never close
+    texts = ["".join(draw.choice('ab",\n",x ') for _ in range(40)) for _ in range(300)]
+    texts += ['a,5" Creek,b\nc,d,e', '"x"y,"z""",w\n"unclosed,1\n2']
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    split = F.transform(D.records_of(F.col("text")), D.unquoted_fields)
+    got = {r.i: r.records for r in df.select("i", split.alias("records")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == [r for r in csv.reader(io.StringIO(text, newline="")) if r], text
+
+
+def test_a_quote_inside_a_field_is_plain_text(spark):
+    odd = list(ROW)
+    odd[15] = '5" Creek'
+    rows = D.csv_scan(_files(spark, ["\n".join([HEADER, _line(odd), _line(ROW)])])).orderBy("row_number").collect()
+    assert [(r.row_number, r.lga_name, r.road_type) for r in rows] == [(1, '5" Creek', "Arterial Road"), (2, "Evford (S)", "Arterial Road")]
+
+
 def test_columns_bind_by_header_name(spark):
     order = list(reversed(range(len(DELIVERED_COLUMNS))))
     header = ",".join(DELIVERED_COLUMNS[i] for i in order) + ",remarks"
@@ -140,3 +162,25 @@ def test_clean_store_partitions_by_year(spark, scratch):
     assert folders == ["year=2015", "year=2018", "year=2022"]
     plan = read_clean_store(spark, scratch, [2015])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "2015" in plan
+
+
+def test_a_large_year_is_stored_in_several_files(spark, scratch):
+    rows = clean_records(G.golden_records(spark)).where("year = 2018").limit(1)
+    many = rows.crossJoin(spark.range(0, 60_000, 1, 8)).withColumn("lga_name", F.sha2(F.col("id").cast("string"), 512)).drop("id")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_clean_store(many, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = [f for f in os.listdir(scratch.removeprefix("file:") + "/year=2018") if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert read_clean_store(spark, scratch).count() == 60_000
+
+
+def test_rejected_rows_are_stored(spark, data_root, scratch):
+    from tollboard.jobs.deliveries import rejected_rows
+
+    returned = rejected_rows(spark, f"{data_root}/sf0.001", scratch)
+    assert sorted(map(str, returned.collect())) == sorted(map(str, spark.read.parquet(scratch).collect()))
+    assert returned.count() > 0

@@ -2,7 +2,7 @@
 
 from tollboard.functions.categories import any_flag, collapse_categories
 from tollboard.functions.clock import extract_hour, extract_minutes, parse_int
-from tollboard.functions.percent import percent, percent_label, share_tenths
+from tollboard.functions.percent import percent_label
 
 __all__ = [
     "any_flag",
@@ -10,7 +10,5 @@ __all__ = [
     "extract_hour",
     "extract_minutes",
     "parse_int",
-    "percent",
     "percent_label",
-    "share_tenths",
 ]

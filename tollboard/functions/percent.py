@@ -21,16 +21,6 @@ def percent_sql(n: str, total: str) -> str:
     return f"CAST(({share_tenths_sql(n, total)}) / 10.0 AS DOUBLE)"
 
 
-def share_tenths(n: str, total: str) -> Column:
-    """The share of column ``n`` in column ``total`` in tenths of a percent (bigint)."""
-    return F.expr(share_tenths_sql(n, total))
-
-
-def percent(n: str, total: str) -> Column:
-    """The share of column ``n`` in column ``total`` as a double with one decimal."""
-    return F.expr(percent_sql(n, total))
-
-
 def percent_label(pct: Column | str) -> Column:
     """Label text with exactly one decimal and a percent sign, such as ``33.3%``."""
     return F.format_string("%.1f%%", F.col(pct) if isinstance(pct, str) else pct)

@@ -15,9 +15,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.csv_scan(read_death_files(spark, data_dir))
 
 
-def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered files and records that cannot be loaded, with the reason for each."""
-    return D.rejected_rows(read_death_files(spark, data_dir))
+def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the delivered files and records that cannot be loaded, with the reason for each, in a
+    quarantine table that replaces the last run's, and read it back."""
+    out = out_dir or fresh_dir(spark, "quarantine")
+    D.rejected_rows(read_death_files(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,6 +214,14 @@ FATALITIES_BY_AGE_COMPARE = _with(
 
 STATE_YEAR_TREND = _with("SELECT year, state, count(*) AS n FROM clean GROUP BY 1, 2")
 
+MONTHLY_TREND = _with("SELECT year, month, count(*) AS n FROM clean GROUP BY 1, 2")
+
+LGA_SHARE_BY_YEAR = _with(f"""
+, c AS (SELECT year, lga_name, count(*) AS n FROM clean GROUP BY 1, 2)
+SELECT year, lga_name, n, {_pct('n', 'sum(n) OVER (PARTITION BY year)')} AS pct,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY n DESC, lga_name) AS INTEGER) AS rank FROM c
+""")
+
 HOUR_BY_DAYWEEK = _with("SELECT dayweek, hour, count(*) AS n FROM clean GROUP BY 1, 2")
 
 YEARLY_SHARES = _with(f"""
@@ -317,6 +325,8 @@ def reference_sql() -> dict[str, str]:
         "fatalities_by_speed_limit_compare": FATALITIES_BY_SPEED_LIMIT_COMPARE,
         "fatalities_by_year_compare": FATALITIES_BY_YEAR_COMPARE,
         "state_year_trend": STATE_YEAR_TREND,
+        "monthly_trend": MONTHLY_TREND,
+        "lga_share_by_year": LGA_SHARE_BY_YEAR,
         "hour_by_dayweek": HOUR_BY_DAYWEEK,
         "yearly_shares": YEARLY_SHARES,
         "yearly_age_histograms": YEARLY_AGE_HISTOGRAMS,

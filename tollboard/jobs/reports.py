@@ -138,3 +138,11 @@ def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_bundle(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """All nineteen reports in one long table, from one cleaning."""
     return bundle_plan(read_death_records(spark, data_dir), start, end)
+
+
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.monthly_trend(_clean(spark, data_dir))
+
+
+def lga_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.lga_share_by_year(_clean(spark, data_dir))

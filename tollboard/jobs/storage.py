@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollboard.operators import clean_records
+from tollboard.operators import clean_records, year_bounds
+from tollboard.operators.periods import check_years
 from tollboard.plans import refresh as P
 from tollboard.plans.bundle import report_bundle
 from tollboard.session import fresh_dir
@@ -44,6 +45,21 @@ def clean_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_clean_store(spark, out)
 
 
+def clean_store_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: int | None = None, end: int | None = None
+) -> DataFrame:
+    """Store the clean records by year and compute every report from the stored table.
+
+    The comparison years are settled and checked against all records, before cleaning.
+    """
+    raw = read_death_records(spark, data_dir)
+    bounds = year_bounds(raw).first()
+    years = check_years(bounds["min_year"], bounds["max_year"], start, end)
+    out = out_dir or fresh_dir(spark, "clean")
+    write_clean_store(clean_records(raw), out)
+    return P.reports_from_store(spark, out, *years)
+
+
 def site_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The default run: years from the data, every report stored, raw records exported."""
     out = out_dir or fresh_dir(spark, "site")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollboard.functions.categories import any_flag, collapse_categories
@@ -18,6 +18,28 @@ from tollboard.schema import (
 )
 
 
+def derived_columns(
+    keep: Sequence[str] = PRIMARY_ROAD_USERS,
+    other: str = OTHER_LABEL,
+    involvement_columns: Sequence[str] = INVOLVEMENT_COLUMNS,
+) -> dict[str, Column]:
+    """The columns that cleaning adds or replaces, by name."""
+    return {
+        "road_user": collapse_categories("road_user", keep, other),
+        "hour": extract_hour("time"),
+        "minutes": extract_minutes("time"),
+        "involvement": any_flag(involvement_columns),
+    }
+
+
+def is_clean(columns: Sequence[str], floor: int = YEAR_FLOOR) -> Column:
+    """Whether ``clean_records`` keeps a raw record that has these columns."""
+    kept = F.col("year") > F.lit(floor)
+    for value in [*map(F.col, columns), extract_hour("time"), extract_minutes("time")]:
+        kept = kept & value.isNotNull()
+    return F.coalesce(kept, F.lit(False))
+
+
 def clean_records(
     raw: DataFrame,
     floor: int = YEAR_FLOOR,
@@ -36,15 +58,7 @@ def clean_records(
     if on_error not in ("drop", "raise"):
         raise ValueError("on_error must be 'drop' or 'raise'")
     kept = drop_incomplete(filter_after_year(raw, floor))
-    hour, minutes = extract_hour("time"), extract_minutes("time")
-    out = kept.withColumns(
-        {
-            "road_user": collapse_categories("road_user", keep, other),
-            "hour": hour,
-            "minutes": minutes,
-            "involvement": any_flag(involvement_columns),
-        }
-    )
+    out = kept.withColumns(derived_columns(keep, other, involvement_columns))
     bad_time = F.col("hour").isNull() | F.col("minutes").isNull()
     if on_error == "raise":
         msg = F.concat(F.lit("time is not H:M text: "), F.col("time"))

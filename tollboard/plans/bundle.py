@@ -154,19 +154,18 @@ def bundle_from_summary(
     start: int | str,
     end: int | str,
     by: Sequence[str] = (),
-    carry: Sequence[str] = (),
     reports: Sequence[str] = REPORT_NAMES,
     stored: bool = False,
 ) -> DataFrame:
     """Derive the reports from a summary ``by..., field, year, label, num, n``.
 
-    Comparison years are integers, or names of columns the summary holds per ``by`` group
-    (listed in ``carry`` unless they are ``by`` columns): one pair per delivered file or request.
+    Comparison years are integers, or names of columns the summary holds per ``by`` group: one
+    pair per delivered file or request.
 
     The reports are computed together as one long table: one pooled aggregate, one filter to
     the comparison years, one shared histogram step keyed by report and year, then one share
     window and one ordinal window, each partitioned by report. The summary is stored once
-    and placed (one partition, or hashed by ``by``), so none of these steps shuffles again;
+    and placed in one partition, so none of these steps shuffles again, or hashed by ``by``;
     ``stored`` says the caller has already done so (see :func:`stored_summary`).
     """
     q = [f"`{b}`" for b in by]

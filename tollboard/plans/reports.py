@@ -2,8 +2,7 @@
 
 Pooled reports cover all clean years; comparison reports cover two chosen years. Every report
 takes the clean rows and counts them, or (with ``weight="n"``) takes a pre-aggregated table with
-the same columns and sums its counts, which is how the report bundle derives all of them from
-one small summary. ``by`` adds grouping columns, so the same report runs per delivered file or
+the same columns and sums its counts. ``by`` adds grouping columns, so the same report runs per delivered file or
 per requested year pair. Comparison years are integers or columns of the input.
 """
 
@@ -12,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tollboard.operators.counts import compare_counts, count_by
 from tollboard.operators.histograms import compare_histograms, histogram
@@ -231,3 +231,17 @@ def age_histogram_by_gender(clean: DataFrame, weight: str | None = None, by: By
     """Age histogram for each gender on bins shared by all genders."""
     hist = histogram(clean, "age", BIN_WIDTH, by, weight, split=["gender"])
     return hist.select(*by, "gender", "bin_start", "bin_end", "n")
+
+
+def monthly_trend(clean: DataFrame) -> DataFrame:
+    """``year, month, n``: deaths per year and month occurring together."""
+    return clean.groupBy("year", "month").agg(F.count("*").alias("n"))
+
+
+def lga_share_by_year(clean: DataFrame) -> DataFrame:
+    """``year, lga_name, n, pct, rank``: each local area's share of its year's deaths, largest first.
+
+    Shares and ranks are windows over the counts, one row per year and area.
+    """
+    shares = add_shares(clean.groupBy("year", "lga_name").agg(F.count("*").alias("n")), within=["year"])
+    return shares.selectExpr("*", "CAST(row_number() OVER (PARTITION BY year ORDER BY n DESC, lga_name) AS INT) AS rank")

@@ -18,9 +18,10 @@ from tollboard.schema import CLEAN_COLUMNS, CLEAN_EXTRA_FIELDS, DEATH_RECORD_FIE
 def write_clean_store(clean: DataFrame, path: str) -> None:
     """Write the clean rows partitioned by year, replacing what an earlier run stored.
 
-    Rows are first grouped by year so each task writes few files per year folder.
+    Rows are first placed by year, so each task writes few files per year folder. A year larger
+    than Spark's advisory partition size is split over several tasks and files.
     """
-    clean.repartition(F.col("year")).write.mode("overwrite").partitionBy("year").parquet(path)
+    clean.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
 
 
 def read_clean_store(spark: SparkSession, path: str, years: Sequence[int] | None = None) -> DataFrame:

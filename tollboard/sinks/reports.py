@@ -27,8 +27,3 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
         "CAST(n AS BIGINT) AS n",
         "CAST(pct AS DOUBLE) AS pct",
     ).select(*BUNDLE_COLUMNS)
-
-
-def read_report(spark: SparkSession, path: str, report: str) -> DataFrame:
-    """One stored report table; only its folder is read (partition pruning)."""
-    return read_reports(spark, path).where(f"report = '{report}'")

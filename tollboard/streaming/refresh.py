@@ -12,15 +12,19 @@ so a restart reads only files it has not seen and never counts a file twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollboard.operators.weights import settle
 from tollboard.plans.bundle import bundle_from_summary
 from tollboard.plans.summary import STATE_KEYS, clean_part, raw_year_bounds, summary_with_raw_years
 from tollboard.schema import DEATH_RECORD_COLUMNS, DEATH_RECORD_SCHEMA, DELIVERY_SCHEMA
+from tollboard.session import materialize
 from tollboard.sinks.reports import report_sink
-from tollboard.sources.deliveries import file_layout, parsed_records
+from tollboard.sources.deliveries import parsed_records
+
 
 def running_summary(records: DataFrame) -> DataFrame:
     """``field, year, label, num, n``: the summary with raw-year counts, as one aggregate."""
@@ -28,28 +32,22 @@ def running_summary(records: DataFrame) -> DataFrame:
 
 
 def publish(summary: DataFrame, out_dir: str) -> None:
-    """Resolve the default years from the raw-year counts and replace the stored reports."""
-    bounds = raw_year_bounds(summary).first()
+    """Resolve the default years from the raw-year counts and replace the stored reports.
+
+    The summary is stored first, so what computes it runs once.
+    """
+    stored = materialize(settle(summary))
+    bounds = raw_year_bounds(stored).first()
     if bounds is None or bounds["min_year"] is None:
         return
     lo, hi = int(bounds["min_year"]), int(bounds["max_year"])
-    report_sink(bundle_from_summary(clean_part(summary), lo, hi), f"{out_dir}/reports")
-
-
-def _merge(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy(*STATE_KEYS).agg(F.sum("n").cast("bigint").alias("n"))
+    report_sink(bundle_from_summary(clean_part(stored), lo, hi, stored=True), f"{out_dir}/reports")
 
 
-def _stored_or_computed(spark: SparkSession, path: str, compute) -> DataFrame:
-    """The table stored at ``path``; computed and stored first when absent."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        compute().write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+def merge_counts(*parts: DataFrame) -> DataFrame:
+    """Summaries added up."""
+    together = reduce(DataFrame.unionByName, parts)
+    return together.groupBy(*STATE_KEYS).agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def _run(query_builder, checkpoint: str, name: str):
@@ -88,47 +86,31 @@ def stream_refresh(
     """Maintain the report tables over the history plus delivery files as they land.
 
     ``landing_dir`` receives parquet files of delivery rows (``file_id, file_name, provider,
-    received_at, content``). Each new file is read once; its records are parsed as the CSV
-    scan parses them and added to the running counts, and ``<out_dir>/reports`` is rewritten
-    after each batch to equal the appended-history run over the files seen so far. Records that
-    cannot be loaded go to ``<out_dir>/quarantine`` (same rows as the quarantine job). The
-    history's own counts are computed once and kept in ``<out_dir>/history_summary``.
+    received_at, content``). Each new file is read and parsed once. Its records are added to the
+    running counts and ``<out_dir>/reports`` is rewritten, so that after each batch it equals the
+    appended-history run over the files seen so far. Records that cannot be loaded go to
+    ``<out_dir>/quarantine`` (the rows of the quarantine job).
+
+    Both are stored under the number of the batch: ``<out_dir>/counts/<batch>`` adds a batch to
+    what the one before it stored. A batch that is repeated after a failure replaces its own
+    results. The history is counted anew by each call, so records appended to it are never missed.
     """
-    history_summary = _stored_or_computed(
-        spark, f"{out_dir}/history_summary", lambda: running_summary(history.select(*DEATH_RECORD_COLUMNS))
-    )
+    history_counts = materialize(settle(running_summary(history.select(*DEATH_RECORD_COLUMNS))))
     deliveries = (
         spark.readStream.schema(DELIVERY_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
     )
-    parsed = parsed_records(deliveries)
-    loaded = parsed.where(F.col("reason").isNull()).select(
-        *[c for c in DEATH_RECORD_COLUMNS if c != "loaded_at"], F.col("received_at").alias("loaded_at")
-    )
-    state = running_summary(loaded)
-
-    def publish_with_history(batch: DataFrame, _batch_id: int) -> None:
-        publish(_merge([history_summary, batch]), out_dir)
 
-    _run(
-        state.writeStream.outputMode("complete").foreachBatch(publish_with_history),
-        f"{checkpoint_dir}/summary",
-        "stream_refresh",
-    )
-    bad_records = parsed.where(F.col("reason").isNotNull()).select("file_id", "row_number", "reason", "column_name")
-    bad_files = (
-        file_layout(deliveries)
-        .where(~F.col("header_complete"))
-        .select(
-            "file_id",
-            F.lit(None).cast("int").alias("row_number"),
-            F.lit("missing_column").alias("reason"),
-            F.col("missing_column").alias("column_name"),
-        )
-    )
-    _run(
-        bad_records.unionByName(bad_files).writeStream.format("parquet").option("path", f"{out_dir}/quarantine"),
-        f"{checkpoint_dir}/quarantine",
-        "stream_quarantine",
-    )
+    def add(batch: DataFrame, number: int) -> None:
+        parsed = materialize(parsed_records(batch))
+        rejected = parsed.where("reason IS NOT NULL").select("file_id", "row_number", "reason", "column_name")
+        rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={number}")
+        loaded = parsed.where("reason IS NULL").withColumnRenamed("received_at", "loaded_at").select(*DEATH_RECORD_COLUMNS)
+        counts = [running_summary(loaded)]
+        if number:
+            counts.append(spark.read.parquet(f"{out_dir}/counts/{number - 1}"))
+        merge_counts(*counts).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/counts/{number}")
+        publish(merge_counts(history_counts, spark.read.parquet(f"{out_dir}/counts/{number}")), out_dir)
+
+    _run(deliveries.writeStream.foreachBatch(add), f"{checkpoint_dir}/deliveries", "stream_refresh")
