@@ -115,9 +115,9 @@ def labelled_windows(texts: list[str], n: int, seed: int = 3) -> tuple[np.ndarra
 
 
 def train_tagger(docs: DataFrame) -> SpanTagger:
-    """Train on the surroundings of numbers in at most TRAINING_TEXTS documents."""
-    near = F.regexp_extract("text", r"(?s).{0,150}[0-9@].{0,150}", 0)
-    rows = docs.where(F.col("text").rlike("[0-9@]")).select(near.alias("text")).orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS).collect()
+    """Train on invented values put into stretches of at most TRAINING_TEXTS documents."""
+    stretch = F.substring("text", 1, 4 * WINDOW).alias("text")
+    rows = docs.where("text <> ''").select(stretch, F.xxhash64("text").alias("order")).orderBy("order", "text").limit(TRAINING_TEXTS).collect()
     return SpanTagger(len(KINDS)).train(*labelled_windows([r["text"] for r in rows], TRAINING_WINDOWS))
 
 
