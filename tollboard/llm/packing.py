@@ -32,7 +32,7 @@ UNIT = 16
 #: Words whose ids a worker remembers at most; beyond that it starts afresh.
 REMEMBERED = 1_000_000
 #: Pieces that are ranked together.
-RANKED = 20_000
+RANKED = 500
 
 
 def read_tokenizer(path: str | None = None) -> str:
