@@ -158,7 +158,8 @@ def plausible(text: str, span: Span) -> bool:
     if span[2] == 0:
         return "@" in value.strip("@ ") and "." in value
     if span[2] == 1:
-        return value.count(".") == 3 and 4 <= digits <= 12
+        parts = value.replace(" ", "").split(".")
+        return len(parts) == 4 and all(p.isdecimal() and len(p) <= 3 and int(p) <= 255 for p in parts)
     if span[2] == 2:
         return 14 <= digits <= 19 and passes_luhn(re.sub("[^0-9]", "", value))
     return 9 <= digits <= 15
