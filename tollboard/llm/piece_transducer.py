@@ -26,7 +26,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
 #: Stretches of text whose ids a worker remembers at most; beyond that it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 UNIGRAM, NORMAL, BYTE = 1, 1, 6
 
 
@@ -121,13 +121,44 @@ class PieceTransducer(dict):
             piece, place = states[place][piece][1], place - len(piece)
         return path[::-1]
 
+    def arcs(self, text: str, start: int) -> Iterator[str]:
+        """Pieces that begin at ``start``, longest first; a character without a piece is its own."""
+        found, end = [], start + 1
+        while end <= len(text) and text[start:end] in self.begins:
+            if text[start:end] in self.ids:
+                found.append(text[start:end])
+            end += 1
+        if text[start] not in self.ids:
+            found.insert(0, text[start])
+        return reversed(found)
+
+    def free_path(self, text: str) -> list[str]:
+        """The shortest path of a byte-pair model. Its arcs cost nothing or are impossible, so this
+        is the first path that reaches the end; places from which none does are not tried again."""
+        path: list[str] = []
+        open_arcs, place, dead = [self.arcs(text, 0)], 0, set()
+        while place < len(text):
+            last = path[-1] if path else None
+            for piece in open_arcs[-1]:
+                if (place + len(piece), piece) not in dead and self.joint(last, piece) == 0.0:
+                    path.append(piece)
+                    place += len(piece)
+                    if place < len(text):
+                        open_arcs.append(self.arcs(text, place))
+                    break
+            else:
+                open_arcs.pop()
+                dead.add((place, path[-1]))
+                place -= len(path.pop())
+        return path
+
     def __missing__(self, stretch: str) -> bytes:
         cuts = [n for n in range(1, len(stretch)) if stretch[n - 1 : n + 1] not in self.inside]
         if cuts:  # no piece spans these places
             coded = b"".join([self[stretch[a:b]] for a, b in zip([0, *cuts], [*cuts, len(stretch)])])
         else:
             ids: list[int] = []
-            for piece in self.shortest_path(stretch):
+            for piece in self.shortest_path(stretch) if self.unigram else self.free_path(stretch):
                 known = self.ids.get(piece)
                 spelled = [self.bytes.get(b, self.unknown) for b in piece.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
                 ids += spelled if known is None else [known]
