@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollboard import operators as O
@@ -10,7 +12,7 @@ from tollboard.functions import collapse_categories as collapse_col
 from tollboard.functions import extract_hour as hour_col
 from tollboard.functions import extract_minutes as minutes_col
 from tollboard.operators.periods import resolved_years_frame
-from tollboard.schema import WEEKDAYS
+from tollboard.schema import PRIMARY_ROAD_USERS, WEEKDAYS
 from tollboard.sources import read_death_records
 
 
@@ -18,10 +20,6 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_death_records(spark, data_dir)
 
 
-def _default_years(raw: DataFrame) -> tuple[int, int]:
-    return O.resolve_years(raw)
-
-
 def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest year in the raw records, before cleaning."""
     return O.year_bounds(_raw(spark, data_dir))
@@ -38,10 +36,12 @@ def count_by(spark: SparkSession, data_dir: str, key: str = "lga_name") -> DataF
     return O.count_by(_raw(spark, data_dir), key)
 
 
-def compare_counts(spark: SparkSession, data_dir: str, key: str = "state") -> DataFrame:
-    """Records per state (or another key) in each of the two default comparison years."""
+def compare_counts(
+    spark: SparkSession, data_dir: str, key: str = "state", start: int | None = None, end: int | None = None
+) -> DataFrame:
+    """Records per state (or another key) in each of two comparison years (default: the first and last)."""
     raw = _raw(spark, data_dir)
-    s, e = _default_years(raw)
+    s, e = O.resolve_years(raw, start, end)
     return O.compare_counts(raw, key, s, e).select("year", key, "n")
 
 
@@ -55,10 +55,12 @@ def histogram(spark: SparkSession, data_dir: str, value: str = "age") -> DataFra
     return O.histogram(_raw(spark, data_dir), value)
 
 
-def compare_histograms(spark: SparkSession, data_dir: str, value: str = "age") -> DataFrame:
-    """One raw age histogram per default comparison year, each with its own edges."""
+def compare_histograms(
+    spark: SparkSession, data_dir: str, value: str = "age", start: int | None = None, end: int | None = None
+) -> DataFrame:
+    """One raw age histogram per comparison year (default: the first and last), each with its own edges."""
     raw = _raw(spark, data_dir)
-    s, e = _default_years(raw)
+    s, e = O.resolve_years(raw, start, end)
     return O.compare_histograms(raw, value, s, e)
 
 
@@ -67,10 +69,12 @@ def share_by(spark: SparkSession, data_dir: str, key: str = "crash_type") -> Dat
     return O.share_by(_raw(spark, data_dir), key).select(key, "n", "pct")
 
 
-def compare_shares(spark: SparkSession, data_dir: str, key: str = "gender") -> DataFrame:
-    """Each gender's (or another key's) share within each default comparison year."""
+def compare_shares(
+    spark: SparkSession, data_dir: str, key: str = "gender", start: int | None = None, end: int | None = None
+) -> DataFrame:
+    """Each gender's (or another key's) share within each comparison year (default: the first and last)."""
     raw = _raw(spark, data_dir)
-    s, e = _default_years(raw)
+    s, e = O.resolve_years(raw, start, end)
     return O.compare_shares(raw, key, s, e).select("year", key, "n", "pct")
 
 
@@ -102,24 +106,24 @@ def filter_after_year(spark: SparkSession, data_dir: str, floor: int = 2006) ->
     return O.filter_after_year(_raw(spark, data_dir), floor)
 
 
-def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records with no missing value in any column."""
-    return O.drop_incomplete(_raw(spark, data_dir))
+def drop_incomplete(spark: SparkSession, data_dir: str, subset: Sequence[str] | None = None) -> DataFrame:
+    """Records with no missing value in any column, or in any of ``subset``."""
+    return O.drop_incomplete(_raw(spark, data_dir), subset)
 
 
-def filter_year_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the two default comparison years."""
+def filter_year_pair(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Records of two comparison years (default: the first and last)."""
     raw = _raw(spark, data_dir)
-    s, e = _default_years(raw)
+    s, e = O.resolve_years(raw, start, end)
     return O.filter_year_pair(raw, s, e)
 
 
-def select_year(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """Records of one year, by default the first comparison year (the data's first year)."""
+def select_year(spark: SparkSession, data_dir: str, year: int | None = None, columns: Sequence[str] = ()) -> DataFrame:
+    """Records of one year, by default the data's first, with all columns or those named."""
     raw = _raw(spark, data_dir)
     if year is None:
-        year = _default_years(raw)[0]
-    return O.select_year(raw, year)
+        year = O.resolve_years(raw)[0]
+    return O.select_year(raw, year, *columns)
 
 
 def extract_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +136,10 @@ def extract_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _raw(spark, data_dir).select("record_id", "time", minutes_col("time").alias("minutes"))
 
 
-def collapse_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's road-user role and its group: the four primary roles or Other."""
+def collapse_categories(spark: SparkSession, data_dir: str, keep: Sequence[str] = PRIMARY_ROAD_USERS) -> DataFrame:
+    """Each record's road-user role and its group: one of the roles to keep, or Other."""
     raw = _raw(spark, data_dir)
-    return raw.select("record_id", "road_user", collapse_col("road_user").alias("road_user_group"))
+    return raw.select("record_id", "road_user", collapse_col("road_user", keep).alias("road_user_group"))
 
 
 def any_flag(spark: SparkSession, data_dir: str) -> DataFrame:

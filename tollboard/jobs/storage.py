@@ -18,6 +18,7 @@ from tollboard.sinks import (
     write_clean_store,
 )
 from tollboard.sources import read_death_records
+from tollboard.sources.csv_files import read_record_files
 
 # The comparison years of the published example run.
 EXAMPLE_START_YEAR = 2015
@@ -76,3 +77,16 @@ def site_refresh_chosen_years(
     """The full run for two comparison years chosen by the user (checked against the data)."""
     out = out_dir or fresh_dir(spark, "site")
     return P.site_refresh(spark, read_death_records(spark, data_dir), out, start, end)
+
+
+def site_refresh_from_csv(
+    spark: SparkSession, path: str, start: int | None = None, end: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The full run on a CSV file or folder instead of the stored history.
+
+    Rows with a malformed integer are left out of the reports and stored in ``<out_dir>/rejected``.
+    """
+    out = out_dir or fresh_dir(spark, "site")
+    records, rejected = read_record_files(spark, path)
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    return P.site_refresh(spark, records, out, start, end)

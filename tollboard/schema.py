@@ -69,6 +69,8 @@ OTHER_LABEL = "Other"
 # A death involves a heavy vehicle when any of these flags is exactly "yes".
 INVOLVEMENT_COLUMNS = ("bus_involvement", "rigid_truck_involvement", "articulated_truck_involvement")
 INVOLVED = "yes"
+# The stored columns that the reports read.
+REPORT_COLUMNS = ("year", "state", "dayweek", "time", "crash_type", *INVOLVEMENT_COLUMNS, "speed_limit", "road_user", "gender", "age")
 # Calendar order of the weekday report.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 # Field text that a CSV reader treats as a missing value (the usual pandas defaults, without "None").
