@@ -17,16 +17,20 @@ import os
 import re
 from collections.abc import Iterator
 from math import inf
+from operator import add
 
 import numpy as np
 import pandas as pd
+from ahocorasick import STORE_LENGTH, Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
 #: Stretches of text whose ids a worker remembers at most; beyond that it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+#: Documents whose ids a worker holds at a time.
+AT_ONCE = 250
 UNIGRAM, NORMAL, BYTE = 1, 1, 6
 
 
@@ -49,9 +53,16 @@ class PieceTransducer(dict):
         self.unigram = proto.trainer_spec.model_type == UNIGRAM
         self.score = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
+        self.coded = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
+        self.reach = max(map(len, self.ids), default=1)
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == 2)
         self.begins = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        self.tree = Automaton(STORE_LENGTH)
+        for p in self.begins:
+            self.tree.add_word(p)
+        #: the longest piece that begins a stretch of text, itself excluded
+        self.shorter = {b: next((b[:n] for n in range(len(b) - 1, 0, -1) if b[:n] in self.ids), None) for b in self.begins}
         self.inside = {p[n : n + 2] for p in self.ids for n in range(len(p) - 1)}
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
             self.cut = re.compile(r"(?s).+")
@@ -69,14 +80,16 @@ class PieceTransducer(dict):
 
     def merge(self, text: str) -> list[str]:
         """Join neighbours by the model's ranks, best first, leftmost on a tie."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.score.get(a + b, -inf) for a, b in zip(parts, parts[1:])]
-            best = max(ranks)
-            if best == -inf:
-                break
+        parts, rank = list(text), self.score.get
+        ranks = [rank(a + b, -inf) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := max(ranks)) > -inf:
             at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], -inf)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], -inf)
         return parts
 
     def joint(self, last: str | None, piece: str) -> float:
@@ -121,48 +134,52 @@ class PieceTransducer(dict):
             piece, place = states[place][piece][1], place - len(piece)
         return path[::-1]
 
-    def arcs(self, text: str, start: int) -> Iterator[str]:
-        """Pieces that begin at ``start``, longest first; a character without a piece is its own."""
-        found, end = [], start + 1
-        while end <= len(text) and text[start:end] in self.begins:
-            if text[start:end] in self.ids:
-                found.append(text[start:end])
-            end += 1
-        if text[start] not in self.ids:
-            found.insert(0, text[start])
-        return reversed(found)
+    def longest(self, text: str, start: int) -> str:
+        """The longest piece that begins at ``start``; a character without a piece is its own."""
+        begin = text[start : start + (self.tree.longest_prefix(text[start : start + self.reach]) or 1)]
+        return begin if begin in self.ids else self.shorter.get(begin) or text[start]
 
     def free_path(self, text: str) -> list[str]:
         """The shortest path of a byte-pair model. Its arcs cost nothing or are impossible, so this
-        is the first path that reaches the end; places from which none does are not tried again."""
+        is the first path that reaches the end, longer pieces tried first; places from which none
+        does are not tried again."""
         path: list[str] = []
-        open_arcs, place, dead = [self.arcs(text, 0)], 0, set()
-        while place < len(text):
-            last = path[-1] if path else None
-            for piece in open_arcs[-1]:
-                if (place + len(piece), piece) not in dead and self.joint(last, piece) == 0.0:
-                    path.append(piece)
-                    place += len(piece)
-                    if place < len(text):
-                        open_arcs.append(self.arcs(text, place))
+        place, end, dead, joints = 0, len(text), set(), self.joints
+        last, piece = None, self.longest(text, 0)
+        while True:
+            while piece is not None:
+                weight = joints.get((last, piece))
+                if (self.joint(last, piece) if weight is None else weight) == 0.0 and (place + len(piece), piece) not in dead:
                     break
-            else:
-                open_arcs.pop()
-                dead.add((place, path[-1]))
-                place -= len(path.pop())
-        return path
+                piece = self.next_shorter(piece)
+            if piece is None:  # nothing fits here: take back the piece before
+                piece = path.pop()
+                dead.add((place, piece))
+                place -= len(piece)
+                last, piece = path[-1] if path else None, self.next_shorter(piece)
+                continue
+            path.append(piece)
+            place += len(piece)
+            if place == end:
+                return path
+            last, piece = piece, self.longest(text, place)
+
+    def next_shorter(self, piece: str) -> str | None:
+        """The next arc from the same place; the last is a single character, with or without a piece."""
+        return self.shorter.get(piece) or (piece[0] if len(piece) > 1 else None)
+
+    def spell(self, char: str) -> bytes:
+        """Ids of the bytes of a character without a piece."""
+        ids = [self.bytes.get(b, self.unknown) for b in char.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
+        return np.array(ids, "<i4").tobytes()
 
     def __missing__(self, stretch: str) -> bytes:
-        cuts = [n for n in range(1, len(stretch)) if stretch[n - 1 : n + 1] not in self.inside]
-        if cuts:  # no piece spans these places
+        if not self.inside.issuperset(map(add, stretch, stretch[1:])):
+            cuts = [n for n in range(1, len(stretch)) if stretch[n - 1 : n + 1] not in self.inside]  # no piece spans these places
             coded = b"".join([self[stretch[a:b]] for a, b in zip([0, *cuts], [*cuts, len(stretch)])])
         else:
-            ids: list[int] = []
-            for piece in self.shortest_path(stretch) if self.unigram else self.free_path(stretch):
-                known = self.ids.get(piece)
-                spelled = [self.bytes.get(b, self.unknown) for b in piece.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
-                ids += spelled if known is None else [known]
-            coded = np.array(ids, "<i4").tobytes()
+            path = self.shortest_path(stretch) if self.unigram else self.free_path(stretch)
+            coded = b"".join([self.coded.get(piece) or self.spell(piece) for piece in path])
         self[stretch] = coded
         return coded
 
@@ -200,7 +217,7 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = transducer(source)
-        for batch in batches:
+        for batch in (whole[n : n + AT_ONCE] for whole in batches for n in range(0, len(whole), AT_ONCE)):
             ids = [pieces.encode(text or "") for text in batch["text"]]
             restored = [pieces.decode(own) == (text or "") for own, text in zip(ids, batch["text"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_ids": [len(i) for i in ids], "ids": ids, "restored": restored})
