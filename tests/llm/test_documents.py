@@ -208,6 +208,15 @@ def test_shared_passages(spark, empty):
     assert fuzzy_passages.find_passages(empty).count() == 0
 
 
+def test_a_long_shared_passage_does_not_hide_the_next(spark):
+    draw = random.Random(5)
+    first, second, *others = ([f"w{draw.randrange(50_000)}" for _ in range(n)] for n in (300, 80, 100, 100))
+    made = [first + others[0] + second, first + others[1] + second[:40] + ["new"] + second[41:]]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    rows = sorted(tuple(r)[:6] for r in fuzzy_passages.find_passages(table).collect())
+    assert rows == [(1, 0, 300, 0, 0, 300), (1, 400, 480, 0, 400, 480)]
+
+
 def test_stages_keep_columns_and_clean_documents(spark, docs, empty):
     import corpus_pipeline
 
