@@ -217,6 +217,29 @@ def test_a_long_shared_passage_does_not_hide_the_next(spark):
     assert rows == [(1, 0, 300, 0, 0, 300), (1, 400, 480, 0, 400, 480)]
 
 
+def test_passages_with_changes_throughout_are_found(spark):
+    draw = random.Random(6)
+
+    def words(n: int) -> list[str]:
+        return [f"w{draw.randrange(50_000)}" for _ in range(n)]
+
+    made = []
+    for every in (5, 10, 20):
+        for _ in range(40):
+            passage = words(60)
+            changed = [w if i % every != every // 2 else "new" + w for i, w in enumerate(passage)]
+            made += [words(30) + passage + words(30), words(50) + changed + words(20)]
+    for _ in range(40):  # changes anywhere, one word in seven
+        passage = words(70)
+        at = set(draw.sample(range(70), 10))
+        made += [words(30) + passage + words(30), words(50) + ["new" + w if i in at else w for i, w in enumerate(passage)] + words(20)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    found = {(r.source_id, r.doc_id) for r in fuzzy_passages.find_passages(table).collect()}
+    assert all(b == a + 1 and a % 2 == 0 for a, b in found)
+    for kind in range(4):
+        assert sum(80 * kind <= a < 80 * kind + 80 for a, _ in found) >= 38, kind
+
+
 def test_stages_keep_columns_and_clean_documents(spark, docs, empty):
     import corpus_pipeline
 
