@@ -240,6 +240,21 @@ def test_passages_with_changes_throughout_are_found(spark):
         assert sum(80 * kind <= a < 80 * kind + 80 for a, _ in found) >= 38, kind
 
 
+def test_earlier_fragments_do_not_hide_a_passage(spark):
+    draw = random.Random(7)
+
+    def words(n: int) -> list[str]:
+        return [f"w{draw.randrange(50_000)}" for _ in range(n)]
+
+    made = []
+    for _ in range(30):
+        passage = words(80)
+        made += [passage[:45] + words(60), words(60) + passage[35:], words(20) + passage + words(20), words(40) + passage]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    found = {tuple(r)[:6] for r in fuzzy_passages.find_passages(table).collect()}
+    assert found == {(4 * i + 3, 40, 120, 4 * i + 2, 20, 100) for i in range(30)}
+
+
 def test_stages_keep_columns_and_clean_documents(spark, docs, empty):
     import corpus_pipeline
 
