@@ -88,6 +88,18 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert len(kept) == 40 + 30 and all(kept[60 + i].text == rows[53 + i][1] for i in range(30))  # near copies prove nothing
 
 
+def test_documents_that_are_mostly_a_notice_are_counted(spark):
+    draw = random.Random(9)
+
+    def prose(n: int) -> str:
+        return " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+
+    for notice in (prose(300) for _ in range(3)):
+        rows = [(i, f"{prose(30)}\n{notice}", "a") for i in range(12)] + [(20 + i, f"{prose(40)}\n{prose(40)}", "a") for i in range(5)]
+        kept = quality_rules.clean(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+        assert sorted(r.doc_id for r in kept.collect()) == [20, 21, 22, 23, 24]
+
+
 def test_fingerprint_groups(docs, texts, empty, monkeypatch):
     monkeypatch.setattr(fingerprints, "SHARD_SIZE", 8)
     rows = by_id(fingerprints.group_by_fingerprint(docs))

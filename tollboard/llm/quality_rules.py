@@ -4,8 +4,8 @@ Within a text, words, symbols, repeated lines and repeated three-word windows ar
 documents, every normalised line is hashed and counted over the distinct documents of its host;
 lines above the limits (menus, notices, signatures) are removed, and a document that consists
 mostly of such lines is rejected. Copies of one text say nothing about a host's habits, so
-documents count as distinct only when their smallest window hash differs, which copies and
-near copies share.
+documents count as distinct only when their smallest window hash outside the counted line differs,
+which copies and near copies share.
 
 Everything is built-in column functions. Lines are aggregated before they are shuffled, so a host
 or a line that holds a large part of the rows costs one row per task.
@@ -37,6 +37,9 @@ def line_hash(line: Column) -> Column:
 def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     """Counts within each text, one row per document, with its hashed lines for later steps.
 
+    ``lowest`` is the smallest hash of a three-word window within a line, and that line;
+    ``next_mark`` is the smallest in any other line.
+
     ``n_repeat_words`` counts words inside a three-word window that occurs twice or more. Windows
     are found by sorting their hashes, whose low bits carry the window's place in the text.
     """
@@ -59,8 +62,13 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     )
     lines = F.filter(line_array(F.col("text")), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     out = out.select("*", F.sort_array(repeated).alias("places"), lines.alias("lines"))
+    out = out.select("*", F.transform("lines", lambda x: F.array_remove(F.split(x, SPACE), "")).alias("line_words"))
+    least = "array_min(transform(sequence(0, greatest(size(w) - 3, 0)), i -> xxhash64(w[i], get(w, i + 1), get(w, i + 2))))"
+    hashed = F.transform("lines", lambda x: line_hash(x))
+    out = out.select("*", hashed.alias("line"), F.expr(f"transform(line_words, w -> {least})").alias("mark"))
+    out = out.select("*", F.array_sort(F.arrays_zip("mark", "line")).alias("marks"))
     covered = F.expr("aggregate(transform(places, (p, i) -> least(3L, coalesce(get(places, i + 1) - p, 3L))), 0L, (a, x) -> a + x)")
-    hashed = F.transform("lines", lambda x: F.struct(line_hash(x).alias("line"), F.size(F.array_remove(F.split(x, SPACE), "")).alias("n")))
+    counted = F.expr("transform(line, (x, i) -> struct(x AS line, size(line_words[i]) AS n))")
     return out.select(
         "doc_id",
         "host",
@@ -70,17 +78,20 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
-        F.coalesce(F.expr("shiftright(get(windows, 0), 24)"), F.xxhash64("text")).alias("content"),
-        hashed.alias("lines"),
+        F.expr("get(marks, 0)").alias("lowest"),
+        F.expr("get(filter(marks, x -> x.line <> marks[0].line), 0).mark").alias("next_mark"),
+        counted.alias("lines"),
     )
 
 
 def frequent_lines(measured: DataFrame, min_documents: int, min_share: float) -> DataFrame:
     """``host`` and ``line`` of the lines that at least ``min_documents`` distinct documents of
     the host hold, and at least ``min_share`` of all its distinct documents."""
-    rows = measured.select("host", "content", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
+    rows = measured.select("host", "lowest", "next_mark", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
+    outside = F.when(F.col("line") == F.col("lowest.line"), F.col("next_mark")).otherwise(F.col("lowest.mark"))
+    rows = rows.select("host", "line", outside.alias("content"))
     counts = rows.distinct().groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
-    hosts = measured.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("of_host"))
+    hosts = measured.select("host", "lowest.mark", "next_mark").distinct().groupBy("host").agg(F.count("*").alias("of_host"))
     both = spread(counts).alias("c").join(spread(hosts).alias("h"), F.expr("c.host <=> h.host"))
     return both.where(F.col("documents") >= min_share * F.col("of_host")).select("c.host", "line")
 
@@ -115,7 +126,7 @@ def judge(
     hits = hits.groupBy("l.doc_id", "l.text_hash", "l.host").agg(F.sum("n").alias("words"), F.collect_set("l.line").alias("removed_lines")).alias("r")
     same = "{0}.doc_id <=> {1}.doc_id AND {0}.text_hash = {1}.text_hash AND {0}.host <=> {1}.host"
     hits = hits.join(copies, F.expr(same.format("r", "k"))).select("r.*", (F.col("words") / F.col("copies")).cast("long").alias("removed_words"))
-    out = measured.drop("lines", "content").alias("m").join(hits.alias("r"), F.expr(same.format("m", "r")), "left")
+    out = measured.drop("lines", "lowest", "next_mark").alias("m").join(hits.alias("r"), F.expr(same.format("m", "r")), "left")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     removed = F.coalesce("removed_words", F.lit(0))
     return out.select(
