@@ -198,6 +198,16 @@ def test_packing(docs, texts, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_added_tokens_in_a_text_are_encoded_as_such(spark):
+    # invented texts that hold the tokenizer's own marks
+    texts = ["one <|endoftext|> two", "one<|startoftext|>two <|endoftext|>", "One <|ENDOFTEXT|> two", "a <|endoftext b|>", "<|endoftext|>"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = by_id(packing.pack_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        assert (rows[i].length, rows[i].ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())), text
+
+
 def test_patterns_reach_the_lower_bound():
     places = packing.plan_sequences({5: 300, 3: 200, 2: 400}, 10)
     used = max(f + -(-n // e) for b, f_, e_ in places.values() for n, f, e in [(0, max(f_), 1)]) + 1

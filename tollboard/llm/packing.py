@@ -54,7 +54,8 @@ class WordIds(dict):
     def __init__(self, description: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
+        #: tokens found in a text before it is cut into words; they can span or split words
+        self.added = [t.content.encode("utf-8").lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
@@ -71,7 +72,10 @@ class WordIds(dict):
     def encode(self, text: str | None) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, (text or "").encode("utf-8").lower().split()))
+        plain = (text or "").encode("utf-8").lower()
+        if any(token in plain for token in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.__getitem__, plain.split()))
 
 
 def cut_documents(docs: DataFrame, description: str, size: int = 4096, end_id: int = 2) -> DataFrame:
