@@ -25,6 +25,29 @@ def test_main_text(spark):
     assert page_text.extract(table.limit(0)).count() == 0
 
 
+def test_names_and_unclosed_elements_do_not_cost_the_article():
+    # invented pages
+    story = "<p>The first part of the story is told here.</p><p>The second part of it follows, as promised.</p>"
+    text = "The first part of the story is told here.\nThe second part of it follows, as promised."
+    pages = [
+        f'<body class="has-sidebar"><div>{story}</div></body>',
+        f'<body class="sidebar"><div>{story}</div></body>',
+        f'<div class="content with-sidebar">{story}</div>',
+        f'<article class="post comment-open">{story}</article>',
+        f'<div class="widget"><article>{story}</article></div>',
+        f'<form><main class="social">{story}</main></form>',
+        f'<svg width="1"/><div>{story}</div>',
+        f"<button><div>{story}</div>",
+        f"<button><div>{story}</div><button>Send</button>",
+        f"<select><div>{story}</div>",
+        f"<main>{story}</main><aside><article><p>Another story that you may like to read.</p></article></aside>",
+        f'<div>{story}</div><div class="comment-list"><article class="comment"><p>Nice story, thanks a lot for it.</p></article></div>',
+        f'<div>{story}</div><div class="site-footer"><p>All of this is ours, so ask before use.</p></div><script>var a = 1;',
+    ]
+    for page in pages:
+        assert page_text.main_text(page, page_text.PRIOR) == text, page
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     draw = random.Random(2)
     for _ in range(60):

@@ -32,6 +32,10 @@ TOKEN = re.compile(
 )
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "title", "template", "noscript", "textarea", "select", "button", "iframe", "svg", "object"}
+#: Hidden elements that cannot hold each other: a second one shows that the first was never closed.
+FLAT = {"button", "select"}
+#: Hidden elements that reach to the end of the page if they are not closed.
+RAW = {"script", "style"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
 #: Elements that end where a block of the same or another kind begins.
@@ -44,9 +48,26 @@ ASIDE_WORDS = set(
     " menu modal nav navbar navigation newsletter notice notices popup promo related reply replies share sidebar social sponsor sponsored"
     " subscribe widget".split()
 )
+#: Words that say nothing at the end of a name, and words that make it describe the rest of the page.
+PLACE_WORDS = set("area bar block body bottom box container content inner item left list outer right section top wrap wrapper".split())
+STATE_WORDS = set("closed disabled enabled has hide is no not open show with without".split())
 MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def marks_aside(name: str) -> bool:
+    """Whether a class, id or role names a part other than the article.
+
+    ``site-footer`` and ``comment-list`` do; ``has-sidebar`` and ``comment-open`` describe a page
+    or an article that has such parts.
+    """
+    words = [w for w in re.split(r"[^a-z]+", name.split("--")[0]) if w]
+    if not STATE_WORDS.isdisjoint(words):
+        return False
+    while len(words) > 1 and words[-1] in PLACE_WORDS:
+        words.pop()
+    return bool(words) and words[-1] in ASIDE_WORDS
+
+
 class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
@@ -63,6 +84,7 @@ def read_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     links: list[str] = []
     at, opened, in_link, heading = 0, 0, False, False
+    never_closed: set[str] = set()
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -85,8 +107,14 @@ def read_blocks(page: str) -> list[Block]:
             return blocks
         at, tag = token.end(), (token["tag"] or "").lower()
         if tag in HIDDEN and not token["close"]:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if tag in RAW or not token["rest"].endswith("/") and tag not in never_closed:
+                end = re.compile(rf"<{'/?' if tag in FLAT else '/'}{tag}\b[^>]*>", re.I).search(page, at)
+                if end and end[0][1] == "/":
+                    at = end.end()
+                elif tag in RAW:
+                    at = len(page)
+                elif not end:
+                    never_closed.add(tag)
         elif tag == "a":
             in_link = not token["close"]
         elif tag in ("br", "td", "th"):
@@ -102,9 +130,15 @@ def read_blocks(page: str) -> list[Block]:
             elif tag != "hr":
                 while stack[-1][0] in LOOSE:
                     stack.pop()
-                words = {w for m in MARK.findall(token["rest"]) for w in re.split(r"[^a-z]+", "".join(m).lower())}
+                names = {n for m in MARK.findall(token["rest"]) for n in "".join(m).lower().split()}
                 _, aside, main, _ = stack[-1]
-                aside = aside or tag in ASIDE or bool(words & ASIDE_WORDS) or tag == "header" and not main
+                if tag == "main":
+                    aside = False
+                elif tag == "article":  # resets a mark, unless it is a teaser or a reader's comment
+                    teaser = any(e[0] in ("aside", "nav", "footer") for e in stack[-64:])
+                    aside = aside and teaser or not names.isdisjoint(("comment", "reply"))
+                elif tag not in ("html", "body"):
+                    aside = aside or tag in ASIDE or any(map(marks_aside, names)) or tag == "header" and not main
                 opened += 1
                 stack.append((tag, aside, main or tag in MAIN, opened))
 
