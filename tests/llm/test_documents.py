@@ -128,7 +128,9 @@ def test_vantage_point_search_finds_every_close_pair(monkeypatch):
     assert got == set(zip(*map(list, np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= 3))))
 
 
-def test_repeated_passages(docs, texts, empty, monkeypatch):
+@pytest.mark.parametrize("shared", [16_384, 3, 0])
+def test_repeated_passages(docs, texts, empty, monkeypatch, shared):
+    monkeypatch.setattr(repeated_passages, "SHARED", shared)
     monkeypatch.setattr(repeated_passages, "PART", 20)
     monkeypatch.setattr(repeated_passages, "RUN", 15)
     monkeypatch.setattr(repeated_passages, "BATCH", 6000)
@@ -149,6 +151,31 @@ def test_repeated_passages(docs, texts, empty, monkeypatch):
     assert repeated_passages.digest_repeats(empty).count() == 0
 
 
+def test_no_task_holds_all_suffixes_of_a_common_line(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARED", 20)
+    merge_part = repeated_passages.merge_part
+
+    def watched(length: int):
+        def run(held):
+            entries = sum(int(np.frombuffer(x, "<u4", 1)[0]) for x in held["run"])
+            assert entries <= 200, "a task holds too many suffixes"
+            return merge(held)
+
+        merge = merge_part(length)
+        return run
+
+    monkeypatch.setattr(repeated_passages, "merge_part", watched)
+    draw = random.Random(11)
+
+    def letters(n: int) -> str:
+        return "".join(draw.choices("abcdefgh ", k=n))
+
+    line, twice = letters(120), letters(500)
+    made = [letters(500) + line + letters(500) for _ in range(400)] + [letters(300) + twice + line + letters(90) for _ in range(2)]
+    rows = by_id(repeated_passages.digest_repeats(spark.createDataFrame([*enumerate(made)], "doc_id long, text string")))
+    assert [i for i in range(402) if rows[i].n_removed] == [400, 401] and rows[400].n_removed >= 620
+
+
 def test_personal_data(spark, docs, texts, empty):
     tagger = personal_data.train_tagger(docs)
     codes, tags = personal_data.labelled_windows([t for t in texts if t], 400, seed=50)

@@ -15,7 +15,9 @@ part. Equal strings have their anchor at the same offset, so their suffixes meet
    repeated ones are reported back to their documents.
 
 Identical suffixes are counted before they are exchanged, so a passage that a large part of the
-documents hold costs one entry.
+documents hold costs one entry. A common line with different text around it gives many suffixes that
+start alike. Their strings are counted one by one instead, each under its own hash, so no task holds
+them all.
 """
 
 from __future__ import annotations
@@ -42,6 +44,9 @@ BATCH = 1 << 21
 RUN = 32_768
 PART = 65_536
 
+#: Different suffixes with one core that a merging task compares; of more, each string is counted.
+SHARED = 16_384
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
@@ -269,6 +274,30 @@ def same_document(a: str, b: str) -> Column:
     return F.expr(f"{a}.doc_id <=> {b}.doc_id AND {a}.text_hash = {b}.text_hash")
 
 
+def count_strings(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """``whole``, ``first`` and ``last`` of repeated strings, as ``merge_part`` reports them, found
+    by counting every string that the ``wanted`` suffixes stand for."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text, asked in zip(batch["text"], batch["asked"]):
+                hashes = Hashes(np.frombuffer(to_bytes(text), np.uint8))
+                places = np.array([x["place"] for x in asked], np.int64)
+                counts = (places & 0xFFFF) + 1
+                owner = np.repeat(np.arange(len(asked)), counts)
+                first = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                start = (places >> 32)[owner] + first
+                whole, copies = (np.array([x[name] for x in asked], np.int64)[owner] for name in ("whole", "copies"))
+                yield pd.DataFrame({"string": hashes.of(start, start + length).view(np.int64), "whole": whole, "first": first, "copies": copies})
+
+    asked = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("whole", "copies", "place")).alias("asked"))
+    texts = keyed.alias("d").join(asked.alias("w"), same_document("d", "w")).select("text", "asked")
+    # rows that repeat each other ask for the same suffixes, whose copies are already counted
+    strings = texts.distinct().mapInPandas(run, "string long, whole long, first long, copies long")
+    twice = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    return strings.join(spread(twice), "string").select("whole", "first", F.col("first").alias("last"))
+
+
 def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     """First and last starts of repeated strings, per document that has any.
 
@@ -284,6 +313,11 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "place", "head", "core")).alias("x")
     )
     wanted = materialize(wanted.select("whole", "copies", "x.*"))
+    crowded = materialize(wanted.groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") > SHARED).select("core"))
+    counted = None
+    if not crowded.isEmpty():
+        counted = count_strings(keyed, wanted.join(spread(crowded), "core"), length)
+        wanted = materialize(wanted.join(spread(crowded), "core", "left_anti"))
     total = wanted.count()
     parts = max(1, -(-total // PART))
     edges = wanted.agg(F.percentile_approx("head", F.lit([i / parts for i in range(1, parts)]), 10_000)).first()[0] if parts > 1 else []
@@ -318,6 +352,8 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     asked = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("whole", "copies", "place", "head", "core")).alias("asked"))
     runs = keyed.alias("d").join(asked.alias("w"), same_document("d", "w")).select("text", "asked").mapInPandas(make_runs, "part int, run binary")
     verdicts = runs.groupBy("part").applyInPandas(merge_part(length), "whole long, first long, last long")
+    if counted is not None:
+        verdicts = verdicts.union(counted)
     hits = members.select("doc_id", "text_hash", "whole", F.shiftright("place", 32).alias("lo")).join(spread(verdicts), "whole")
     spans = F.struct((F.col("lo") + F.col("first")).alias("first"), (F.col("lo") + F.col("last")).alias("last"))
     return hits.groupBy("doc_id", "text_hash").agg(F.collect_list(spans).alias("ranges"))
