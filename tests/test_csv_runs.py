@@ -46,3 +46,24 @@ def test_operator_jobs_take_years_columns_and_categories(spark, data_root):
     assert whole.where("age is null").count() == 0 < whole.where("gender is null").count()
     groups = operators.collapse_categories(spark, folder, ["Driver"]).where("road_user is not null")
     assert {r[0] for r in groups.select("road_user_group").distinct().collect()} == {"Driver", "Other"}
+
+
+def test_files_are_bound_by_their_own_headers(spark, scratch):
+    # invented records: three files with different column orders, one column too many in one of them
+    record = dict(zip(REPORT_COLUMNS, "2010,NSW,Monday,8:30,Single,no,no,no,60,Driver,Male,40".split(",")))
+    layouts = [list(REPORT_COLUMNS), list(REPORT_COLUMNS)[::-1], ["remarks", *REPORT_COLUMNS[5:], *REPORT_COLUMNS[:5]]]
+    files = []
+    for names in layouts:
+        row = [{"remarks": '"a, ""b""\nc"', **record}[name] for name in names]
+        files.append("﻿" + "\r\n".join([",".join(names), ",".join(row), "", ",".join([*row, "more"])]))
+    files.append(files[2].replace('"a, ""b""\nc"', "NA"))
+    files.append("year,state\n2010,NSW")
+    for number, text in enumerate(files):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{scratch}/own/part={number}")
+    got = storage.site_refresh_from_csv(spark, f"{scratch}/own", out_dir=f"{scratch}/site")
+    assert {(r.label, r.n) for r in got.where("report = 'fatalities_by_state'").collect()} == {("NSW", 3)}
+    assert {(r.label, r.n) for r in got.where("report = 'fatalities_by_gender'").collect()} == {("Male", 3)}
+    rejected = spark.read.parquet(f"{scratch}/site/rejected").groupBy("reason").count().collect()
+    assert {tuple(r) for r in rejected} == {("too_many_fields", 4), ("missing_column", 1)}
+    download = spark.read.csv(f"{scratch}/site/download", header=True, multiLine=True, escape='"')
+    assert sorted(str(r.remarks) for r in download.collect()) == ["None", "None", "None", 'a, "b"\nc']

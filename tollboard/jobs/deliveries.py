@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollboard.plans import merge
 from tollboard.plans import refresh as P
 from tollboard.session import fresh_dir
 from tollboard.sources import deliveries as D
@@ -37,3 +38,14 @@ def append_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def per_file_site_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report computed separately for each delivered file."""
     return P.per_file_bundle(read_death_files(spark, data_dir))
+
+
+def merge_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the history with the deliveries merged in, each death once, and read it back.
+
+    ``out_dir`` must not be the folder that the history is read from.
+    """
+    out = out_dir or fresh_dir(spark, "merged-history")
+    merged = merge.merge_deliveries(read_death_records(spark, data_dir), read_death_files(spark, data_dir))
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -277,6 +277,45 @@ SELECT request_id, start_year, end_year,
 FROM resolved
 """)
 
+REVISION_HISTORY = _with(f"""
+, added AS (
+  SELECT year, CAST(date_trunc('month', loaded_at AT TIME ZONE 'UTC') AS DATE) AS load_month, count(*) AS added
+  FROM clean GROUP BY 1, 2
+), known AS (
+  SELECT a.year, a.load_month, a.added, CAST(sum(b.added) AS BIGINT) AS known
+  FROM added a JOIN added b ON a.year = b.year AND b.load_month <= a.load_month GROUP BY 1, 2, 3
+), total AS (SELECT year, CAST(count(*) AS BIGINT) AS t FROM clean GROUP BY 1)
+SELECT year, load_month, added, known, {_pct('known', 't')} AS pct FROM known JOIN total USING (year)
+""")
+
+YEARLY_CHANGES = REPORT_SUMMARY.replace("SELECT field, year, label, count(*) AS n FROM (", """
+, counts AS (SELECT if(field = 'year', 'total', field) AS field, year,
+                    if(field = 'year', 'total', label) AS label, count(*) AS n FROM (""").rstrip() + """)
+, span AS (SELECT min(year) AS f, max(year) AS l FROM counts)
+SELECT field, label, CAST(y AS INTEGER) AS year, coalesce(c.n, 0) AS n, coalesce(p.n, 0) AS previous_n,
+       coalesce(c.n, 0) - coalesce(p.n, 0) AS change,
+       100.0 * (coalesce(c.n, 0) - coalesce(p.n, 0)) / CAST(p.n AS DOUBLE) AS pct_change
+FROM (SELECT DISTINCT field, label, unnest([year, year + 1]) AS y FROM counts) k
+LEFT JOIN (SELECT field, label, year AS y, n FROM counts) c USING (field, label, y)
+LEFT JOIN (SELECT field, label, year + 1 AS y, n FROM counts) p USING (field, label, y), span
+WHERE y > f AND y <= l
+"""
+
+CLEANING_AUDIT = f"""
+WITH judged AS (
+  SELECT year, {HOUR_SQL} IS NULL OR {MINUTES_SQL} IS NULL AS bad_time,
+         list_filter([{', '.join(f"CASE WHEN {c.strip()} IS NULL THEN '{c.strip()}' END" for c in RAW_COLUMNS.split(','))}],
+                     lambda x: x IS NOT NULL) AS absent
+  FROM death_records
+)
+SELECT year,
+       CASE WHEN year IS NULL OR year <= 2006 THEN 'year_floor' WHEN len(absent) > 0 THEN 'missing_value'
+            WHEN bad_time THEN 'bad_time' ELSE 'kept' END AS outcome,
+       CASE WHEN year > 2006 AND len(absent) = 1 THEN absent[1] WHEN year > 2006 AND len(absent) > 1 THEN 'several' END AS column_name,
+       count(*) AS n
+FROM judged GROUP BY 1, 2, 3
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -334,4 +373,7 @@ def reference_sql() -> dict[str, str]:
         "report_summary": REPORT_SUMMARY,
         "request_validation": REQUEST_VALIDATION,
         "clean_store": CLEAN_RECORDS,
+        "revision_history": REVISION_HISTORY,
+        "yearly_changes": YEARLY_CHANGES,
+        "cleaning_audit": CLEANING_AUDIT,
     }

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollboard.operators import clean_records, resolve_years
+from tollboard.operators.audit import cleaning_audit as audit
 from tollboard.plans import reports as R
+from tollboard.plans import trends
 from tollboard.plans.bundle import report_bundle as bundle_plan
 from tollboard.plans.summary import report_summary as summary_plan
 from tollboard.sources import read_death_records
@@ -146,3 +148,18 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lga_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.lga_share_by_year(_clean(spark, data_dir))
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's count of deaths grew, month by month, as records were appended."""
+    return trends.revision_history(_clean(spark, data_dir))
+
+
+def yearly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of the deaths of every category from each year to the next."""
+    return trends.yearly_changes(_clean(spark, data_dir))
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record accounted for: kept, or dropped by which rule and for which column."""
+    return audit(read_death_records(spark, data_dir))

@@ -18,7 +18,6 @@ from tollboard.sinks import (
     write_clean_store,
 )
 from tollboard.sources import read_death_records
-from tollboard.sources.csv_files import read_record_files
 
 # The comparison years of the published example run.
 EXAMPLE_START_YEAR = 2015
@@ -84,9 +83,8 @@ def site_refresh_from_csv(
 ) -> DataFrame:
     """The full run on a CSV file or folder instead of the stored history.
 
-    Rows with a malformed integer are left out of the reports and stored in ``<out_dir>/rejected``.
+    Each file is bound by its own header. Records that cannot be loaded, and files that lack a column
+    the reports read, are left out and stored in ``<out_dir>/rejected``.
     """
     out = out_dir or fresh_dir(spark, "site")
-    records, rejected = read_record_files(spark, path)
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    return P.site_refresh(spark, records, out, start, end)
+    return P.refresh_from_files(spark, path, out, start, end)

@@ -43,7 +43,8 @@ def read_csv_records(
     """Read headed CSV files, bind columns by header name and cast them to declared types.
 
     Every column is read as text, missing-value tokens become null, then each declared column
-    is cast by name, so a file with reordered columns still binds correctly. ``multi_line``
+    is cast by name. The files of a folder must share one header, as the parts of an export do; for
+    files with headers of their own see ``sources.csv_files``. ``multi_line``
     keeps quoted line breaks inside their field; it reads each file in one task, which suits
     the part files of an export.
     """

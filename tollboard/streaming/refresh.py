@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,40 @@ def merge_counts(*parts: DataFrame) -> DataFrame:
     return together.groupBy(*STATE_KEYS).agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def stored_counts(spark: SparkSession, folder: str) -> tuple[DataFrame | None, object]:
+    """The newest counts stored in ``folder``, and the load time that they reach (None at first)."""
+    try:
+        versions = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, None
+    reached = versions.agg(F.max("reached")).first()[0]
+    return versions.where(F.col("reached") == F.lit(reached)).select(*STATE_KEYS, "n"), reached
+
+
+def counted_history(history: DataFrame, folder: str) -> DataFrame:
+    """The running summary of the whole history, reading only rows that were not counted before.
+
+    ``folder`` keeps the counts of all rows loaded before a moment: the newest load time seen, exclusive,
+    because a load that is still being written shares its time. Each call reads the rows from that moment
+    on, adds them and stores the counts anew. Rows are appended with the time of their loading, so none
+    turns up before that moment later; rows without a load time are counted each time.
+    """
+    spark = history.sparkSession
+    before, reached = stored_counts(spark, folder)
+    loaded = F.col("loaded_at")
+    fresh = history if before is None else history.where(loaded.isNull() | (loaded >= F.timestamp_micros(F.lit(reached))))
+    newest = fresh.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    settled = F.coalesce(F.unix_micros("loaded_at") < F.lit(newest).cast("bigint"), F.lit(False))
+    counted = materialize(settle(summary_with_raw_years(fresh.withColumn("_settled", settled), ["_settled"])))
+    parts = [counted.where("_settled").drop("_settled"), *([] if before is None else [before])]
+    if newest is not None and newest != reached:
+        # one file, so a stop leaves either all of it or nothing
+        merge_counts(*parts).withColumn("reached", F.lit(newest)).coalesce(1).write.mode("append").parquet(folder)
+    return materialize(settle(merge_counts(counted.where("NOT _settled").drop("_settled"), *parts)))
+
+
 def _run(query_builder, checkpoint: str, name: str):
     q = query_builder.option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -93,9 +128,10 @@ def stream_refresh(
 
     Both are stored under the number of the batch: ``<out_dir>/counts/<batch>`` adds a batch to
     what the one before it stored. A batch that is repeated after a failure replaces its own
-    results. The history is counted anew by each call, so records appended to it are never missed.
+    results. Each call also counts the history rows appended since the last one; see
+    :func:`counted_history`, which keeps its counts in ``<out_dir>/history``.
     """
-    history_counts = materialize(settle(running_summary(history.select(*DEATH_RECORD_COLUMNS))))
+    history_counts = counted_history(history.select(*DEATH_RECORD_COLUMNS), f"{out_dir}/history")
     deliveries = (
         spark.readStream.schema(DELIVERY_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
