@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept and returns them in the same columns; the
 last returns the pieces of documents packed into sequences. ``run`` writes every stage's result to
 the shared folder and reads it again, so a lost executor costs one stage at most.
+
+In every stage a null text counts as an empty one, an empty table gives an empty table, and columns
+that the stage does not know are passed on as they are.
 """
 
 from __future__ import annotations
@@ -14,19 +17,23 @@ from tollboard.session import fresh_dir
 from tollboard.sources.tables import table_path
 
 
+#: Bytes of the shortest passage that may occur once only: about 50 words of prose.
+PASSAGE_BYTES = 250
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop poor documents and the lines that a source repeats."""
+    """Drop poor documents, among them empty ones, and the lines that a source repeats."""
     return quality_rules.clean(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, repeated rows included."""
     return fingerprints.keep_one_per_group(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur more than once."""
-    return repeated_passages.remove_repeats(docs)
+    """Cut out passages of about 50 words or more that occur more than once."""
+    return repeated_passages.remove_repeats(docs, PASSAGE_BYTES)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
