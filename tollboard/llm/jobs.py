@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollboard.llm import (
     fingerprints,
     fuzzy_passages,
+    line_dedup,
     packing,
     page_text,
     personal_data,
@@ -71,3 +73,9 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     return piece_transducer.encode_documents(read(spark, data_dir, "documents"))
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, those dropped because others hold them, and a hash of the rest."""
+    cleaned = line_dedup.drop_shared_lines(read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
