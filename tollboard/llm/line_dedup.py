@@ -8,6 +8,9 @@ this, and each text once, to meet its positions. All of it runs as Spark SQL exp
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,13 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def trimmed(line: Column) -> Column:
+    """``line`` without ASCII white space at its ends. Trimming reads a line character by character, so
+    lines that need none are left as they are."""
+    padded = reduce(or_, [line.startswith(c) | line.endswith(c) for c in SPACE])
+    return F.when(padded, F.btrim(line, F.lit(SPACE))).otherwise(line)
+
+
 def text_hash(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
@@ -38,30 +48,15 @@ def shared_lines(docs: DataFrame, min_chars: int = 10, min_documents: int = 2) -
     Keys are told apart by 128 bits of hashes. A frequent line is counted in parts, and the join deals
     its lines anew, so no task gets all of them.
     """
-    key = F.btrim("line", F.lit(SPACE))
-    lines = docs.select(
-        F.col("doc_id").alias("doc_id"),
-        text_hash(F.col("text")).alias("text_hash"),
-        F.posexplode(lines_of(F.translate("text", UPPER, LOWER))).alias("at", "line"),
-    ).where(F.char_length(key) >= min_chars)
-    lines = materialize(lines.select("doc_id", "text_hash", "at", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")))
+    lines = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.posexplode(lines_of(F.col("text"))).alias("at", "line"))
+    # a line has at least as many bytes as characters, so most short ones go before they are read
+    lines = lines.where(F.octet_length("line") >= min_chars).select("doc_id", "text_hash", "at", trimmed(F.col("line")).alias("line"))
+    lines = lines.where(F.char_length("line") >= min_chars).select("doc_id", "text_hash", "at", F.translate("line", UPPER, LOWER).alias("key"))
+    lines = materialize(lines.select("doc_id", "text_hash", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
     holders = lines.select("h1", "h2", "doc_id").distinct().groupBy("h1", "h2")
     shared = holders.agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id")).where(F.col("documents") >= min_documents)
     found = lines.join(spread(shared), ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-    return found.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.col("at") + 1)).alias("dropped"))
-
-
-def without(lines: Column, dropped: Column) -> Column:
-    """The text of ``lines`` without those at the positions ``dropped``, which ascend from 1.
-
-    Joins the stretches between dropped lines, so the work grows with the lines alone.
-    """
-    ends = F.concat(F.array(F.lit(0)), dropped, F.array(F.size(lines) + 1))
-    stretch = F.transform(
-        F.sequence(F.lit(0), F.size(dropped)),
-        lambda i: F.slice(lines, F.get(ends, i) + 1, F.get(ends, i + 1) - F.get(ends, i) - 1),
-    )
-    return F.array_join(F.flatten(stretch), "\n")
+    return found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.col("at") + 1).alias("dropped"))
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_documents: int = 2) -> DataFrame:
@@ -77,8 +72,13 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_documents: int =
         drops.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (text_hash(F.col("d.text")) == F.col("s.text_hash")), "left"
     )
     text, dropped = F.col("d.text"), F.col("s.dropped")
-    kept = F.when(dropped.isNull(), text).otherwise(without(lines_of(text), dropped))
-    columns = [kept.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    # the lines are a column of their own, so that each text is split once and not for every line
+    joined = joined.select("d.*", dropped.alias("_dropped"), F.when(dropped.isNotNull(), lines_of(text)).alias("_lines"))
+    text, dropped = F.col("text"), F.col("_dropped")
+    places = F.array_except(F.sequence(F.lit(1), F.size("_lines")), dropped)
+    left = F.array_join(F.transform(places, lambda at: F.get("_lines", at - 1)), "\n")
+    kept = F.when(dropped.isNull(), text).otherwise(left)
+    columns = [kept.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")]
     breaks = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit("")))
     return joined.select(
         *columns,
