@@ -11,6 +11,7 @@ from tollboard.functions import any_flag as any_flag_col
 from tollboard.functions import collapse_categories as collapse_col
 from tollboard.functions import extract_hour as hour_col
 from tollboard.functions import extract_minutes as minutes_col
+from tollboard.operators import crashes, spellings
 from tollboard.operators.periods import resolved_years_frame
 from tollboard.schema import PRIMARY_ROAD_USERS, WEEKDAYS
 from tollboard.sources import read_death_records
@@ -152,3 +153,13 @@ def any_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def percent_label(spark: SparkSession, data_dir: str, key: str = "crash_type") -> DataFrame:
     """Each crash type's share as a one-decimal percentage and its label text."""
     return O.percent_table(_raw(spark, data_dir), key)
+
+
+def fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per fatal crash, its columns settled from the deaths in it."""
+    return crashes.fatal_crashes(_raw(spark, data_dir))
+
+
+def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records with one spelling for each category value."""
+    return spellings.unify_spellings(_raw(spark, data_dir))

@@ -316,6 +316,42 @@ SELECT year,
 FROM judged GROUP BY 1, 2, 3
 """
 
+_CRASH_COLUMNS = (
+    "year", "month", "state", "dayweek", "time", "crash_type", "bus_involvement", "rigid_truck_involvement",
+    "articulated_truck_involvement", "speed_limit", "lga_name", "road_type",
+)
+FATAL_CRASHES = (
+    "WITH deaths AS (SELECT DISTINCT * FROM death_records), "
+    + ", ".join(f"""
+{c}s AS (SELECT crash_id, {c} FROM (SELECT crash_id, {c}, count(*) AS n FROM deaths WHERE {c} IS NOT NULL GROUP BY 1, 2)
+         QUALIFY row_number() OVER (PARTITION BY crash_id ORDER BY n DESC, {c}) = 1)""" for c in _CRASH_COLUMNS)
+    + f"""
+SELECT crash_id, n AS deaths, {', '.join(_CRASH_COLUMNS)} FROM (SELECT crash_id, count(*) AS n FROM deaths GROUP BY 1)
+""" + "\n".join(f"LEFT JOIN {c}s USING (crash_id)" for c in _CRASH_COLUMNS)
+)
+
+
+def _unified(column: str, reported: tuple[str, ...] = ()) -> tuple[str, str]:
+    """A CTE that gives each value of ``column`` its spelling, and the join that applies it."""
+    known = " ".join(f"WHEN lower(trim({column}, ' ')) = '{v.lower()}' THEN '{v}'" for v in reported)
+    common = f"first_value({column}) OVER (PARTITION BY lower(trim({column}, ' ')) ORDER BY n DESC, {column})"
+    chosen = f"CASE {known} ELSE {common} END" if known else common
+    cte = f"{column}s AS (SELECT {column}, {chosen} AS spelling FROM (SELECT {column}, count(*) AS n FROM death_records WHERE {column} IS NOT NULL GROUP BY 1))"
+    return cte, f"LEFT JOIN {column}s ON {column}s.{column} = r.{column}"
+
+
+_CATEGORIES = {
+    "state": (), "dayweek": ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"), "crash_type": (),
+    "bus_involvement": ("yes",), "rigid_truck_involvement": ("yes",), "articulated_truck_involvement": ("yes",),
+    "road_user": ("Driver", "Passenger", "Motorcycle rider", "Pedestrian"), "gender": (), "lga_name": (), "road_type": (),
+}
+_UNIFIED = {column: _unified(column, reported) for column, reported in _CATEGORIES.items()}
+UNIFY_SPELLINGS = (
+    "WITH " + ",\n".join(cte for cte, _ in _UNIFIED.values()) + "\nSELECT "
+    + ", ".join(f"{c}s.spelling AS {c}" if c in _UNIFIED else f"r.{c}" for c in map(str.strip, RAW_COLUMNS.split(",")))
+    + "\nFROM death_records r\n" + "\n".join(join for _, join in _UNIFIED.values())
+)
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -376,4 +412,6 @@ def reference_sql() -> dict[str, str]:
         "revision_history": REVISION_HISTORY,
         "yearly_changes": YEARLY_CHANGES,
         "cleaning_audit": CLEANING_AUDIT,
+        "fatal_crashes": FATAL_CRASHES,
+        "unify_spellings": UNIFY_SPELLINGS,
     }
