@@ -31,7 +31,8 @@ def name_original(key: tuple, files: Iterator[pd.DataFrame], state: GroupState)
         files = iter([arrived[1:]])
     (original,) = state.get
     for batch in files:
-        yield batch[["file_id", "received_at"]].assign(original_file_id=original)
+        if len(batch):
+            yield batch[["file_id", "received_at"]].assign(original_file_id=original)
 
 
 def resent_files(
