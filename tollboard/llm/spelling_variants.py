@@ -27,7 +27,7 @@ from tollboard.session import materialize
 #: The letters of words: ASCII and Latin-1.
 LETTERS = "A-Za-zÀ-ÿ"
 #: Different words that a task counts before it hands them on.
-HELD_WORDS = 200_000
+HELD_WORDS = 100_000
 
 
 def count_words(docs: DataFrame, min_chars: int) -> DataFrame:
