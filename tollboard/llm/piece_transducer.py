@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
-#: Stretches of text whose ids a worker remembers at most; beyond that it starts afresh.
-REMEMBERED = 300_000
+#: Stretches of text whose ids a worker remembers; after as many new ones, it forgets those not met since.
+REMEMBERED = 250_000
 #: Documents whose ids a worker holds at a time.
 AT_ONCE = 250
 UNIGRAM, NORMAL, BYTE = 1, 1, 6
@@ -40,11 +40,23 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def families(pairs: set[str]) -> list[str]:
+    """Characters that pairs connect, directly or over others. No piece holds two of different families."""
+    family: dict[str, set[str]] = {}
+    for a, b in pairs:
+        small, large = sorted((family.get(a, {a}), family.get(b, {b})), key=len)
+        if small is not large:
+            large |= small
+            family.update(dict.fromkeys(small, large), **{a: large, b: large})
+    return ["".join(sorted(f)) for f in {id(f): f for f in family.values()}.values()]
+
+
 class PieceTransducer(dict):
     """Maps text to ids and back; as a dictionary, it remembers the ids of stretches of text."""
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         proto = ModelProto.FromString(model)
         rules = proto.normalizer_spec
         if rules.precompiled_charsmap or not rules.escape_whitespaces or {p.type for p in proto.pieces} & {4, 5}:
@@ -66,8 +78,9 @@ class PieceTransducer(dict):
         self.inside = {p[n : n + 2] for p in self.ids for n in range(len(p) - 1)}
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
             self.cut = re.compile(r"(?s).+")
-        else:  # no piece goes on after a word's end
-            self.cut = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        else:  # no piece goes on after a word's end, nor from one family of characters to another
+            runs = [f"[{re.escape(f)}]+" for f in families({p for p in self.inside if SPACE not in p})]
+            self.cut = re.compile(f"{SPACE}*(?:{'|'.join([*runs, f'[^{SPACE}]'])})|{SPACE}+")
         self.worst = min(self.score.values(), default=0.0) - 10
         self.joints: dict[tuple[str | None, str], float] = {}
         self.written = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in proto.pieces]
@@ -174,7 +187,10 @@ class PieceTransducer(dict):
         return np.array(ids, "<i4").tobytes()
 
     def __missing__(self, stretch: str) -> bytes:
-        if not self.inside.issuperset(map(add, stretch, stretch[1:])):
+        coded = self.older.get(stretch)
+        if coded is not None:
+            pass
+        elif not self.inside.issuperset(map(add, stretch, stretch[1:])):
             cuts = [n for n in range(1, len(stretch)) if stretch[n - 1 : n + 1] not in self.inside]  # no piece spans these places
             coded = b"".join([self[stretch[a:b]] for a, b in zip([0, *cuts], [*cuts, len(stretch)])])
         else:
@@ -185,6 +201,7 @@ class PieceTransducer(dict):
 
     def encode(self, text: str) -> np.ndarray:
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         text = self.normalise(text)
         stretches = self.cut.findall(text)
