@@ -12,9 +12,12 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tollboard.llm import fingerprints, fuzzy_passages, packing, personal_data, quality_rules, repeated_passages
+from tollboard.llm.components import Forest
+from tollboard.llm.samples import lowest_hashes
 
 KINDS = "doc_id long, text string, lang string, source string, n_chars long, host string, shard string"
 
@@ -128,6 +131,35 @@ def test_vantage_point_search_finds_every_close_pair(monkeypatch):
     assert got == set(zip(*map(list, np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= 3))))
 
 
+@pytest.mark.parametrize("alike", [0, 0xFF00FF00FF00FF00])
+def test_fingerprint_links_connect_all_close_pairs(spark, monkeypatch, alike):
+    """Also where fingerprints begin every part alike, so that one cell of each part holds them all."""
+    monkeypatch.setattr(fingerprints, "SHARD_SIZE", 40)
+    draw = np.random.default_rng(3)
+    bits = draw.integers(0, 2**64, 300, dtype=np.uint64)
+    flips = (np.uint64(1) << draw.integers(0, 64, (300, 3)).astype(np.uint64)).T
+    bits = np.unique(np.concatenate([bits, bits ^ flips[0], bits ^ flips[0] ^ flips[1] ^ flips[2]]) & np.uint64(2**64 - 1 - alike))
+    near = np.bitwise_count(bits[:, None] ^ bits) <= 3
+    signed = bits.view(np.int64).tolist()
+    links = fingerprints.link_fingerprints(spark.createDataFrame([(b,) for b in signed], "bits long")).collect()
+    place = {b: i for i, b in enumerate(signed)}
+    groups = []
+    for pairs in (zip(*np.nonzero(near)), [(place[r.a], place[r.b]) for r in links]):
+        forest = Forest(len(bits))
+        left, right = np.array(list(pairs)).T
+        forest.join(left, right)
+        forest.links()
+        groups.append(forest.root.tolist())
+    assert groups[0] == groups[1]
+
+
+def test_samples_hold_the_lowest_hashes(spark):
+    rows = spark.range(5000).select("id", F.xxhash64("id").alias("hash"))
+    lowest = sorted((r.hash, r.id) for r in rows.collect())
+    for n in (7, 100, 3000, 6000):
+        assert [(r.hash, r.id) for r in lowest_hashes(rows, F.col("hash"), n).collect()] == lowest[:n]
+
+
 @pytest.mark.parametrize("shared", [16_384, 3, 0])
 def test_repeated_passages(docs, texts, empty, monkeypatch, shared):
     monkeypatch.setattr(repeated_passages, "SHARED", shared)

@@ -7,9 +7,13 @@ branch holds those within the median distance, the other the rest. By the triang
 partner within ``max_bits`` can only lie in branches whose bounds the query reaches when widened by
 ``max_bits``, so all other branches are skipped and no pair is missed.
 
-The upper levels of the tree deal the distinct fingerprints out to shards; a fingerprint near a
-boundary also visits the neighbouring shards. Inside a shard the same splitting goes on until the
-rest is small enough to be compared outright.
+Random fingerprints lie at nearly the same distance from any point, so a tree over all of them would
+send each to ever more branches as the table grows. Trees are therefore grown in cells: two
+fingerprints that differ in ``max_bits`` bits agree in one of ``max_bits + 1`` parts, and a cell holds
+those that begin one part alike. Each fingerprint has as many copies as there are parts, however
+large the table is. A crowded cell is dealt out to shards by the upper levels of a tree, where a
+fingerprint near a boundary also visits the neighbouring shards. Inside a shard the splitting goes on
+until the rest is small enough to be compared outright.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollboard.llm.components import Forest, components, spread
+from tollboard.llm.samples import lowest_hashes
 from tollboard.session import materialize
 
 #: Fingerprints read to choose the upper vantage points; they affect balance, never the result.
@@ -120,20 +125,33 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     joined fingerprint rather than all close pairs, so a large group costs as many rows as it
     has members.
     """
-    levels = max(0, int(np.ceil(np.log2(max(1, distinct.count()) / SHARD_SIZE))))
-    rows = distinct.orderBy(F.xxhash64("bits")).limit(VANTAGE_SAMPLE).collect() if levels else []
-    tree = plant(np.array([r["bits"] for r in rows], np.int64).view(np.uint64), levels)
+    parts = max_bits + 1
+    width = 64 // parts
+    depth = min(width, 16, max(0, int(np.ceil(np.log2(max(1, distinct.count()) / SHARD_SIZE)))))
+    begins = [F.shiftrightunsigned("bits", width * (p + 1) - depth).bitwiseAND((1 << depth) - 1) + (p << depth) for p in range(parts if depth else 1)]
+    cells = distinct.select("bits", F.explode(F.array(*begins)).alias("cell"))
+
+    # at most 65,536 cells for each part, so this table is small at any size
+    levels = F.ceil(F.log2(F.count("*") / SHARD_SIZE)).cast("int")
+    crowded = materialize(cells.groupBy("cell").agg(levels.alias("levels")).where("levels > 1"))
+    most = crowded.agg(F.max("levels")).first()[0] or 0
+    rows = []
+    if most:
+        held = cells.join(F.broadcast(crowded), "cell", "left_semi")
+        rows = lowest_hashes(held, F.xxhash64("bits", "cell"), VANTAGE_SAMPLE).collect()
+    tree = plant(np.array([r["bits"] for r in rows], np.int64).view(np.uint64), most)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bits = batch["bits"].to_numpy(np.int64).view(np.uint64)
-            at, home = visits(bits, tree, levels, 0)
-            own = np.empty(len(bits), np.int64)
-            own[at] = home
-            at, shard = visits(bits, tree, levels, max_bits)
-            wanted = shard >= own[at]  # a pair is found in the later of its two home shards
-            at, shard = at[wanted], shard[wanted]
-            yield pd.DataFrame({"shard": shard, "bits": bits[at].view(np.int64), "home": shard == own[at]})
+            for (levels,), rows in batch.groupby(["levels"]):
+                bits, cell = rows["bits"].to_numpy(np.int64).view(np.uint64), rows["cell"].to_numpy()
+                at, home = visits(bits, tree, levels, 0)
+                own = np.empty(len(bits), np.int64)
+                own[at] = home
+                at, shard = visits(bits, tree, levels, max_bits)
+                wanted = shard >= own[at]  # a pair is found in the later of its two home shards
+                at, shard = at[wanted], shard[wanted]
+                yield pd.DataFrame({"cell": cell[at], "shard": shard, "bits": bits[at].view(np.int64), "home": shard == own[at]})
 
     def search(held: pd.DataFrame) -> pd.DataFrame:
         held = held.sort_values("home", ascending=False, ignore_index=True)
@@ -144,8 +162,12 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
         child, root = forest.links()
         return pd.DataFrame({"a": bits[child].view(np.int64), "b": bits[root].view(np.int64)})
 
-    dealt = distinct.select("bits").mapInPandas(deal, "shard long, bits long, home boolean")
-    return dealt.groupBy("shard").applyInPandas(search, "a long, b long")
+    if most:
+        placed = cells.join(F.broadcast(crowded), "cell", "left").fillna(0, ["levels"])
+        dealt = placed.mapInPandas(deal, "cell long, shard long, bits long, home boolean")
+    else:
+        dealt = cells.select("cell", F.lit(0).alias("shard"), "bits", F.lit(True).alias("home"))
+    return dealt.groupBy("cell", "shard").applyInPandas(search, "a long, b long")
 
 
 def group_by_fingerprint(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
