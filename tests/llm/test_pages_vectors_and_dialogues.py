@@ -44,6 +44,12 @@ def test_names_and_unclosed_elements_do_not_cost_the_article():
         f'<div>{story}</div><div class="comment-list"><article class="comment"><p>Nice story, thanks a lot for it.</p></article></div>',
         f'<div>{story}</div><div class="site-footer"><p>All of this is ours, so ask before use.</p></div><script>var a = 1;',
     ]
+    deep = "<div>" * 200
+    pages += [
+        f"<article>{deep}{story}{'</div>' * 200}</article><footer><p>All of this is ours, so ask before use.</p></footer>",
+        f"<main>{story}</main><aside>{deep}<article><p>Another story that you may like to read.</p></article>",
+        f"<aside>{deep}<p>Read this other story, if you like.</p></aside><div>{story}</div>",
+    ]
     for page in pages:
         assert page_text.main_text(page, page_text.PRIOR) == text, page
 

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollboard.llm.samples import lowest_hashes
+
 #: Pages read to train the classifier.
 TRAINING_PAGES = 300
 
@@ -85,6 +87,7 @@ def read_blocks(page: str) -> list[Block]:
     links: list[str] = []
     at, opened, in_link, heading = 0, 0, False, False
     never_closed: set[str] = set()
+    places: dict[str, list[int]] = {}  # where each tag's open elements lie in the stack
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -124,22 +127,23 @@ def read_blocks(page: str) -> list[Block]:
             in_link = False
             heading = tag[0] == "h" and tag[1:].isdigit() and not token["close"]
             if token["close"]:
-                depth = next((i for i in range(len(stack) - 1, max(0, len(stack) - 64), -1) if stack[i][0] == tag), 0)
-                if depth:
-                    del stack[depth:]
+                depth = places[tag][-1] if places.get(tag) else len(stack)
+                while len(stack) > depth:
+                    places[stack.pop()[0]].pop()
             elif tag != "hr":
                 while stack[-1][0] in LOOSE:
-                    stack.pop()
+                    places[stack.pop()[0]].pop()
                 names = {n for m in MARK.findall(token["rest"]) for n in "".join(m).lower().split()}
                 _, aside, main, _ = stack[-1]
                 if tag == "main":
                     aside = False
                 elif tag == "article":  # resets a mark, unless it is a teaser or a reader's comment
-                    teaser = any(e[0] in ("aside", "nav", "footer") for e in stack[-64:])
+                    teaser = any(map(places.get, ("aside", "nav", "footer")))
                     aside = aside and teaser or not names.isdisjoint(("comment", "reply"))
                 elif tag not in ("html", "body"):
                     aside = aside or tag in ASIDE or any(map(marks_aside, names)) or tag == "header" and not main
                 opened += 1
+                places.setdefault(tag, []).append(len(stack))
                 stack.append((tag, aside, main or tag in MAIN, opened))
 
 
@@ -238,7 +242,7 @@ def train(pages: DataFrame) -> np.ndarray:
         for batch in batches:
             yield pd.DataFrame({"x": [features(read_blocks(page)).ravel() for page in batch["html"]]})
 
-    sample = pages.select("html").where("html is not null").orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES)
+    sample = lowest_hashes(pages.select("html").where("html is not null"), F.xxhash64("html"), TRAINING_PAGES, "html")
     rows = sample.mapInPandas(run, "x array<double>").collect()
     return fit(np.concatenate([np.zeros(0), *(r["x"] for r in rows)]).reshape(-1, len(PRIOR)))
 
