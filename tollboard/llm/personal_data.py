@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollboard.llm.samples import lowest_hashes
 from tollboard.llm.span_tagger import SpanTagger, encode
 
 KINDS = ("email", "ip", "card", "phone")
@@ -117,7 +118,8 @@ def labelled_windows(texts: list[str], n: int, seed: int = 3) -> tuple[np.ndarra
 def train_tagger(docs: DataFrame) -> SpanTagger:
     """Train on invented values put into stretches of at most TRAINING_TEXTS documents."""
     stretch = F.substring("text", 1, 4 * WINDOW).alias("text")
-    rows = docs.where("text <> ''").select(stretch, F.xxhash64("text").alias("order")).orderBy("order", "text").limit(TRAINING_TEXTS).collect()
+    hashed = docs.where("text <> ''").select(stretch, F.xxhash64("text").alias("order"))
+    rows = lowest_hashes(hashed, F.col("order"), TRAINING_TEXTS, "text").collect()
     return SpanTagger(len(KINDS)).train(*labelled_windows([r["text"] for r in rows], TRAINING_WINDOWS))
 
 

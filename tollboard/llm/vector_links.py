@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollboard.llm.components import Forest, components, spread
+from tollboard.llm.samples import lowest_hashes
 from tollboard.session import materialize
 
 #: Vectors read to choose axes, shares and cuts; they affect speed, never the result.
@@ -108,7 +109,7 @@ def link_vectors(distinct: DataFrame, min_cosine: float, blocks: int = 4) -> Dat
     reachable from it, so that these links connect what the full set of links connects.
     """
     total = distinct.count()
-    rows = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").collect()
+    rows = lowest_hashes(distinct, F.xxhash64("node"), SAMPLE).select("vector").collect()
     kinds = "shard long, home boolean, node long, copies long, vector binary, rotated binary"
     result = "node long, links long, root long"
     if not rows:
