@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
-from tollboard.plans.linkage import DESCRIPTION, link_records
+from tollboard.plans.linkage import DESCRIPTION, PARTS, by_place, link_records, needed_keys
 from tollboard.sources import read_death_records
 
 
@@ -50,3 +52,21 @@ def test_doubtful_rows_are_left_out(spark, data_root):
     twin = history.where(F.col("record_id") == whole["record_id"]).withColumn("record_id", F.lit(-1).cast("long"))
     assert link_records(history.union(twin), delivered).count() == 0  # two deaths fit equally well
     assert link_records(history.limit(0), delivered).count() == 0 and link_records(history, delivered.limit(0)).count() == 0
+
+
+def test_every_acceptable_pair_is_found_with_few_copies_of_a_row():
+    bits = dict.fromkeys(DESCRIPTION, 2.0) | {"time": 11.0, "lga_name": 6.5}
+    for spare, copies in ((-1.0, 0), (0.0, 1), (10.0, 1), (12.0, 2), (100.0, 3)):
+        places = by_place(needed_keys(bits, spare), bits)
+        assert len(places) == copies
+        for lost in (x for size in range(3) for x in combinations(PARTS, size)):
+            affordable = sum(min(bits[c] for c in part) for part in lost) <= spare
+            found = any(not set(key) & set(lost) for part, keys in places.items() for key in keys if part in key)
+            assert found or not affordable
+
+
+def test_rows_are_shuffled_once_before_they_are_compared(spark, data_root):
+    history = read_death_records(spark, f"{data_root}/sf0.001")
+    delivered = history.select(F.col("record_id").alias("file_id"), F.lit(1).alias("row_number"), *DESCRIPTION)
+    plan = link_records(history, delivered)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2  # one brings rows together, one picks the best pair of each row
