@@ -22,6 +22,7 @@ from tollboard.sinks import (
     report_sink,
     write_clean_store,
 )
+from tollboard.sinks.csv_export import FILE_RECORDS
 from tollboard.sources import deliveries as D
 
 HEADER = ",".join(DELIVERED_COLUMNS)
@@ -184,3 +185,9 @@ def test_rejected_rows_are_stored(spark, data_root, scratch):
     returned = rejected_rows(spark, f"{data_root}/sf0.001", scratch)
     assert sorted(map(str, returned.collect())) == sorted(map(str, spark.read.parquet(scratch).collect()))
     assert returned.count() > 0
+
+
+def test_csv_export_splits_a_large_partition_into_files(spark, scratch):
+    csv_export(spark.range(0, 2 * FILE_RECORDS + 1, numPartitions=1), scratch)
+    written = spark.read.option("header", True).csv(scratch).groupBy(F.input_file_name()).count()
+    assert sorted(row["count"] for row in written.collect()) == [1, FILE_RECORDS, FILE_RECORDS]

@@ -12,6 +12,8 @@ from tollboard.schema import DEATH_RECORD_FIELDS, MISSING_TOKENS
 
 # ISO-8601 with microseconds and the UTC offset, e.g. 2015-01-05T00:26:21.000000Z.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Records in one part file: about 40 MB of death records.
+FILE_RECORDS = 250_000
 
 
 def csv_export(df: DataFrame, path: str) -> None:
@@ -19,7 +21,8 @@ def csv_export(df: DataFrame, path: str) -> None:
 
     Fields holding commas, quotes or line breaks are double-quoted with quotes doubled, null
     is an empty field, and leading or trailing spaces are kept. Each task writes its own part
-    file, so the export is as parallel as the table.
+    files, so the export is as parallel as the table. They hold ``FILE_RECORDS`` records at most:
+    a file with quoted line breaks is read by one task, however large it is.
     """
     (
         df.write.mode("overwrite")
@@ -29,6 +32,7 @@ def csv_export(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("maxRecordsPerFile", FILE_RECORDS)
         .csv(path)
     )
 
