@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from tests.frames import as_multiset, assert_same_rows
+from tollboard.operators.as_of import blocks_holding, loads_until
 from tollboard.plans.merge import merge_deliveries
 from tollboard.plans.summary import summary_with_raw_years
 from tollboard.schema import DEATH_RECORD_COLUMNS, DELIVERED_COLUMNS, DELIVERY_SCHEMA
@@ -79,3 +80,18 @@ def test_resent_files_name_their_original(spark, scratch):
     got = spark.read.parquet(f"{scratch}/resent").toPandas()
     assert [row[::2] for row in as_multiset(got)] == [(1, 2), (12, 11), (5, 3), (6, 2), (7, 3)]
     assert got.set_index("file_id")["received_at"][5].day == 3
+
+
+def test_loads_are_numbered_over_days_without_loads(spark):
+    day = 86_400_000_000
+    loads, moments = [0, 5, day + 1, 4 * day], [0, 4, 5, day, 2 * day, 4 * day - 1, 9 * day]
+    table = lambda times: spark.createDataFrame([(t,) for t in times], "at long")
+    got = {r["at"]: r["_loads"] for r in loads_until(table(loads), table(moments), "at").collect()}
+    assert got == {t: sum(x <= t for x in loads) for t in {*loads, *moments}}
+
+
+def test_times_apart_take_no_more_blocks_than_their_number(spark):
+    # made-up loads a day apart: by their number each counts to three blocks at most, by the clock to dozens
+    loads = spark.range(6).select((F.col("id") * 86_400_000_000).alias("at"))
+    numbered = loads_until(loads, loads, "at").select(F.size(blocks_holding(F.col("_loads"), 3)).alias("n"))
+    assert max(r.n for r in numbered.collect()) <= 3
