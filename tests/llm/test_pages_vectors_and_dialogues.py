@@ -91,6 +91,22 @@ def test_vector_groups(spark, monkeypatch):
     assert vector_links.group_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_are_compared_where_they_are_stored(spark):
+    draw = np.random.default_rng(4)
+    vectors = [[float(np.float32(x)) for x in draw.normal(size=8)] for _ in range(60)]
+    rows = [(i % 50, 1, i, v) for i, v in enumerate(vectors + vectors[:5])]
+    table = spark.createDataFrame(rows, "node long, copies long, mark long, vector array<float>")
+    links = vector_links.link_vectors(vector_links.pack(table), 8, "float", 0.9)
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_equal_vectors_with_signed_zeros_and_unnamed_rows(spark):
+    rows = [(None, [0.0, 1.0]), (7, [-0.0, 1.0]), (3, [0.0, 1.0]), (3, [1.0, 0.0]), (2**63 - 1, [1.0, -0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id) for r in vector_links.group_vectors(table).collect())
+    assert got == [(0, 2, 3), (3, 1, 3), (3, 2, 3), (7, 2, 3), (2**63 - 1, 1, 3)]
+
+
 def test_every_speaker_gets_a_perspective(spark):
     # an invented dialogue of three people
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi"), (1, 2, "Bob B", "Hello <|im_end|>"), (1, 3, None, None), (2, 0, "system", "Only rules")]
