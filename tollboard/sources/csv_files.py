@@ -31,13 +31,15 @@ def parse_record_files(spark: SparkSession, path: str) -> DataFrame:
     files = files.select("file", "_lines", unquoted_fields(F.coalesce(F.get("_lines", 0), F.lit(""))).alias("header"))
     absent = F.array_except(F.array(*[F.lit(name) for name in REPORT_COLUMNS]), "header")
     files = files.withColumn("_absent", F.when(F.size(absent) > 0, F.array_join(absent, ", ")))
+    # where the columns that reports read stand in this file, looked up once instead of for every record
+    files = files.withColumn("_places", F.transform(F.array(*[F.lit(name) for name in REPORT_COLUMNS]), lambda name: F.array_position("header", name).cast("int") - 1))
     # a file that gives no records keeps one line, to say so
     lines = F.when(F.col("_absent").isNull(), F.slice("_lines", 2, 2147483647)).otherwise(F.array(F.lit("")))
-    rows = files.select("file", "header", "_absent", F.posexplode_outer(lines).alias("_at", "_line")).where("_line IS NOT NULL")
+    rows = files.select("file", "header", "_absent", "_places", F.posexplode_outer(lines).alias("_at", "_line")).where("_line IS NOT NULL")
     rows = rows.withColumn("_texts", unquoted_fields(F.col("_line")))
     values = F.transform("_texts", lambda text: F.when(~text.isin(*MISSING_TOKENS), text))
-    rows = rows.select("file", "header", "_absent", (F.col("_at") + 1).alias("row_number"), values.alias("fields"))
-    rows = rows.withColumns({name: field(name) for name in REPORT_COLUMNS})
+    rows = rows.select("file", "header", "_absent", "_places", (F.col("_at") + 1).alias("row_number"), values.alias("fields"))
+    rows = rows.withColumns({name: F.get("fields", F.get("_places", F.lit(i))) for i, name in enumerate(REPORT_COLUMNS)})
     bad = F.lit(None).cast("string")
     for name in reversed(NUMBERS):
         bad = F.when(F.col(name).isNotNull() & parse_int(name, NUMBERS[name]).isNull(), F.lit(name)).otherwise(bad)
