@@ -285,10 +285,38 @@ def test_shared_passages(spark, empty):
     made = [words(100) + passage + words(50), words(30) + changed + words(80), words(200), passage[:45] + words(90), passage + words(70) + passage]
     table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)] + [(8, None), (9, ""), (None, " ".join(passage))], "doc_id long, text string")
     rows = sorted(tuple(r)[:6] for r in fuzzy_passages.find_passages(table).collect())
-    assert rows == [(1, 30, 89, 0, 100, 160), (4, 0, 60, 0, 100, 160), (4, 130, 190, 0, 100, 160)]
+    first, second = (4, 0, 60), (4, 130, 190)
+    assert rows == [(1, 30, 89, 0, 100, 160), (*first, 0, 100, 160), (*first, 1, 30, 89), (*second, 0, 100, 160), (*second, 1, 30, 89), (*second, *first)]
     assert fuzzy_passages.find_passages(empty).count() == 0
 
 
+def test_passages_are_linked_with_every_earlier_holder(spark):
+    draw = random.Random(8)
+
+    def words(n: int) -> list[str]:
+        return [f"w{draw.randrange(50_000)}" for _ in range(n)]
+
+    passage = words(80)
+    # 0 differs from 1 and 2 in a quarter of the words, which is too much; these two differ in few
+    far = [w if i % 8 > 1 else "far" + w for i, w in enumerate(passage)]
+    near = [w if i != 40 else "near" + w for i, w in enumerate(passage)]
+    made = [words(30) + far + words(20), words(20) + passage, words(40) + near, words(10) + passage, words(60) + passage + words(9)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    starts = {1: 20, 2: 40, 3: 10, 4: 60}
+    found = sorted(tuple(r)[:6] for r in fuzzy_passages.find_passages(table).collect())
+    assert found == [(a, starts[a], starts[a] + 80, b, starts[b], starts[b] + 80) for a in starts for b in starts if b < a]
+
+
+def test_packed_rows_take_few_bytes():
+    draw = np.random.default_rng(4)
+    hashes, doc = draw.integers(0, 2**64, 40_000, np.uint64), np.repeat(np.arange(100) * 7, 400)
+    dealt = fuzzy_passages.deal(hashes, 4, doc, hashes.astype(np.uint32), np.tile(np.arange(400), 100))
+    assert sum(len(zlib.compress(column)) for row in dealt["rows"] for column in row) < 7 * len(hashes)
+    held = [fuzzy_passages.collect(dealt[dealt["part"] == part], np.int64, np.uint32, np.int64) for part in range(4)]
+    back = sorted(zip(*(np.concatenate(c).tolist() for c in zip(*held))))
+    assert back == sorted(zip(doc.tolist(), (hashes & np.uint64(0xFFFFFFFF)).tolist(), [*range(400)] * 100))
+
+
 def test_a_long_shared_passage_does_not_hide_the_next(spark):
     draw = random.Random(5)
     first, second, *others = ([f"w{draw.randrange(50_000)}" for _ in range(n)] for n in (300, 80, 100, 100))
