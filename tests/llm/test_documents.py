@@ -383,6 +383,24 @@ def test_common_fragments_do_not_hide_a_changed_passage(spark):
     assert found == pairs
 
 
+def test_common_fragments_do_not_hide_a_passage_with_many_changes(spark):
+    draw = random.Random(10)
+
+    def words(n: int) -> list[str]:
+        return [f"w{draw.randrange(50_000)}" for _ in range(n)]
+
+    made, pairs = [], set()
+    for _ in range(40):
+        passage = words(100)
+        fragments = [words(20) + passage[k : k + 20] + words(20) for k in range(0, 100, 10) for _ in range(10)]
+        changed = [w if i % 7 != 3 else "new" + w for i, w in enumerate(passage)]
+        pairs.add((len(made) + 50, len(made) + 101))
+        made += [*fragments[::2], words(30) + passage + words(20), *fragments[1::2], words(10) + changed + words(40)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    found = {(r.source_id, r.doc_id) for r in fuzzy_passages.find_passages(table).collect()}
+    assert found <= pairs and len(found) >= 28
+
+
 def test_stages_keep_columns_and_clean_documents(spark, docs, empty):
     import corpus_pipeline
 
